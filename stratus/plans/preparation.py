@@ -247,3 +247,33 @@ def csv_sink_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     return csv_io.read_observations_csv(spark, path)
 
 
+
+
+def _input_paths(base_dir: str) -> list[str]:
+    from stratus.sources.tables import table_path
+    return [table_path(base_dir, t) for t in S.WIDE_TABLES + [S.STATION_TABLE]]
+
+
+def prepared_once(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> PreparedDataset:
+    """``prepare`` run once per input version and seed; later calls read the written datasets.
+
+    The datasets live below the shared checkpoint folder under a digest of the
+    input files (paths, sizes, modification times) and the seed, so a changed
+    input or another seed prepares afresh.
+    """
+    from stratus.session import fingerprint, is_complete, mark_complete, stable_work_dir
+    digest = fingerprint(spark, _input_paths(base_dir))
+    out_dir = stable_work_dir(spark, f"prepared/{digest}-{seed}")
+    if not is_complete(spark, out_dir):
+        prepare(spark, base_dir, seed, out_dir)
+        mark_complete(spark, out_dir)
+    read = spark.read.parquet
+    dataset = read(f"{out_dir}/dataset")
+    sampled = read(f"{out_dir}/sampled")
+    sampled_split = read(f"{out_dir}/sampled_split")
+    return PreparedDataset(
+        dataset, sampled, read(f"{out_dir}/training").drop("_row_hash", "_copy_no"),
+        read(f"{out_dir}/testing").drop("_row_hash", "_copy_no"),
+        profiling.class_balance_summary(profiling.class_counts(dataset)),
+        profiling.column_profile(dataset), profiling.column_profile(sampled),
+        sampling.split_sizes(sampled_split), out_dir)

@@ -58,3 +58,43 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def stable_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fixed folder below the shared checkpoint root, reused across runs (tables, models)."""
     return f"{checkpoint_root(spark)}/stratus/{purpose}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Create an empty ``_COMPLETE`` marker file in ``folder``."""
+    fs, hpath = _fs(spark, folder.rstrip("/") + "/_COMPLETE")
+    fs.create(hpath, True).close()
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    return path_exists(spark, folder.rstrip("/") + "/_COMPLETE")
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the paths with the size and modification time of every file below them."""
+    import hashlib
+    digest = hashlib.sha1()
+    for p in paths:
+        fs, hpath = _fs(spark, p)
+        digest.update(p.encode())
+        if not fs.exists(hpath):
+            continue
+        files = fs.listFiles(hpath, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        for e in sorted(entries):
+            digest.update(e.encode())
+    return digest.hexdigest()[:16]
