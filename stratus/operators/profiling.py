@@ -125,41 +125,39 @@ def station_class_counts(df: DataFrame, classes: list[str] | None = None) -> Dat
 def measure_coverage(wide: dict[str, DataFrame]) -> DataFrame:
     """Per wide table and station: rows, null cells, NaN cells, blank texts, distinct and repeated times.
 
-    Two partially aggregated passes per table: per datetime (cell counts and
-    row count), then over all datetimes, which also gives the distinct times
-    without a separate distinct-count rewrite.
+    The six tables are unpivoted into one long (measure, station, value, text)
+    relation and profiled by a single partially aggregated ``groupBy``; row
+    and distinct-time counts come from one small aggregation per table (six
+    result rows, joined back by broadcast).
     """
-    parts = []
+    cells = []
+    times = []
     for measure, table in wide.items():
         stations = [c for c in table.columns if c != S.DATETIME]
         is_text = measure == S.DESCRIPTION_TABLE
-        per_time = [F.count(F.lit(1)).alias("_rows")]
-        for i, s in enumerate(stations):
-            c = F.col(f"`{s}`")
-            per_time.append(F.sum(c.isNull().cast("long")).alias(f"nulls__{i}"))
-            if is_text:
-                per_time.append(F.sum(c.rlike(r"^\s*$").cast("long")).alias(f"blanks__{i}"))
-            else:
-                per_time.append(F.sum(F.isnan(c).cast("long")).alias(f"nans__{i}"))
-        by_time = table.groupBy(S.DATETIME).agg(*per_time)
-        totals = [F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("distinct_times")]
-        totals += [F.sum(c).alias(c) for c in by_time.columns if "__" in c]
-        row = by_time.agg(*totals)
-        zero = F.lit(0).cast("long")
-        structs = [F.struct(
-            F.lit(measure).alias("measure"), F.lit(s).alias("station"),
-            F.coalesce(F.col("rows"), zero).cast("long").alias("rows"),
-            F.coalesce(F.col(f"nulls__{i}"), zero).cast("long").alias("nulls"),
-            (zero if is_text else F.coalesce(F.col(f"nans__{i}"), zero).cast("long")).alias("nans"),
-            (F.coalesce(F.col(f"blanks__{i}"), zero).cast("long") if is_text else zero).alias("blanks"),
-            F.col("distinct_times").cast("long").alias("distinct_times"),
-            (F.coalesce(F.col("rows"), zero) - F.col("distinct_times")).cast("long").alias("repeated_times"))
-            for i, s in enumerate(stations)]
-        parts.append(row.select(F.inline(F.array(*structs))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        long = table.unpivot(S.DATETIME, [f"`{s}`" for s in stations], "station", "cell")
+        cells.append(long.select(
+            F.lit(measure).alias("measure"), "station",
+            (F.lit(None).cast("double") if is_text else F.col("cell").cast("double")).alias("value"),
+            (F.col("cell").cast("string") if is_text else F.lit(None).cast("string")).alias("text"),
+            F.col("cell").isNull().alias("is_null")))
+        times.append(table.agg(F.lit(measure).alias("measure"), F.count(F.lit(1)).alias("rows"),
+                               F.countDistinct(S.DATETIME).alias("distinct_times")))
+    everything = cells[0]
+    for c in cells[1:]:
+        everything = everything.unionByName(c)
+    per_station = everything.groupBy("measure", "station").agg(
+        F.sum(F.col("is_null").cast("long")).alias("nulls"),
+        F.sum(F.coalesce(F.isnan("value"), F.lit(False)).cast("long")).alias("nans"),
+        F.sum(F.coalesce(F.col("text").rlike(r"^\s*$"), F.lit(False)).cast("long")).alias("blanks"))
+    per_table = times[0]
+    for t in times[1:]:
+        per_table = per_table.unionByName(t)
+    joined = per_station.join(F.broadcast(per_table), "measure")  # one row per wide table
+    return joined.select("measure", "station", F.col("rows").cast("long"), F.col("nulls").cast("long"),
+                         F.col("nans").cast("long"), F.col("blanks").cast("long"),
+                         F.col("distinct_times").cast("long"),
+                         (F.col("rows") - F.col("distinct_times")).cast("long").alias("repeated_times"))
 
 
 def duplicate_timestamps(wide: dict[str, DataFrame]) -> DataFrame:

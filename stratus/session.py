@@ -50,14 +50,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+WORKSPACE_CONF = "spark.stratus.workspace"
+
+
+def _workspace(spark: SparkSession) -> str:
+    """Name of the workspace below the checkpoint root (session setting ``spark.stratus.workspace``)."""
+    return spark.conf.get(WORKSPACE_CONF, "default")
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/stratus/{purpose}/{uuid.uuid4().hex}"
+    return f"{checkpoint_root(spark)}/stratus/{_workspace(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
 def stable_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fixed folder below the shared checkpoint root, reused across runs (tables, models)."""
-    return f"{checkpoint_root(spark)}/stratus/{purpose}"
+    """A fixed folder of the workspace, reused across runs (prepared datasets, tuned models)."""
+    return f"{checkpoint_root(spark)}/stratus/{_workspace(spark)}/{purpose}"
 
 
 def _fs(spark: SparkSession, path: str):

@@ -24,7 +24,8 @@ def spark():
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
+    session.conf.set("spark.stratus.workspace", "tests-" + os.path.basename(scratch))
     yield session
     session.stop()
 
