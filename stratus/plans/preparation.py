@@ -229,11 +229,12 @@ def prepare_dataset(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED
 
 
 def split_sizes(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    return sampling.split_sizes(prepare_dataset(spark, base_dir, seed))
+    """Training and testing sizes of the prepared datasets (prepared once per input version and seed)."""
+    return sampling.split_sizes(prepared_once(spark, base_dir, seed).split_rows())
 
 
 def split_class_balance(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    return sampling.split_class_balance(prepare_dataset(spark, base_dir, seed))
+    return sampling.split_class_balance(prepared_once(spark, base_dir, seed).split_rows())
 
 
 # -- CSV sink ---------------------------------------------------------------------------------
