@@ -2,7 +2,7 @@
 
 import pytest
 
-from stratus.plans import preparation, preparation_sql, reports, reports_sql
+from stratus.plans import encoding, encoding_sql, preparation, preparation_sql, reports, reports_sql
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -36,6 +36,12 @@ CASES = {
     "feed_observations": (reports.feed_observations, reports_sql.FEED_OBSERVATIONS_SQL),
     "late_reports": (reports.late_reports, reports_sql.LATE_REPORTS_SQL),
     "condition_counts": (reports.condition_counts, reports_sql.CONDITION_COUNTS_SQL),
+    "label_index": (encoding.label_index, encoding_sql.LABEL_INDEX_SQL),
+    "decode_label": (encoding.decode_label, encoding_sql.DECODE_LABEL_SQL),
+    "encoder_statistics": (encoding.encoder_statistics, encoding_sql.ENCODER_STATISTICS_SQL),
+    "category_index": (encoding.category_index, encoding_sql.CATEGORY_INDEX_SQL),
+    "one_hot": (encoding.one_hot, encoding_sql.ONE_HOT_SQL),
+    "assemble_features": (encoding.assemble_features, encoding_sql.ASSEMBLE_FEATURES_SQL),
 }
 
 
