@@ -30,7 +30,7 @@ STATION_TABLE = "city_attributes"
 REPORTS_TABLE = "station_reports"
 LANDING_TABLE = "landing_files"
 
-# Model feature order; it differs from the table order and is part of the model contract.
+# Model feature order; it differs from the table order, and saved models depend on it.
 NUMERIC_FEATURES = [HUMIDITY, PRESSURE, TEMPERATURE, WIND_DIRECTION, WIND_SPEED, LATITUDE, LONGITUDE]
 
 OBSERVATION_COLUMNS = [
