@@ -18,7 +18,7 @@ from stratus.operators import metrics as M
 from stratus.operators import reports as R
 from stratus.operators import training as T
 from stratus.plans.preparation import DEFAULT_SEED, PreparedDataset, prepared_once
-from stratus.session import is_complete, mark_complete, new_work_dir, stable_work_dir
+from stratus.session import completed_attempt, mark_complete, new_attempt, new_work_dir, stable_work_dir
 from stratus.sources.tables import read_reports, read_stations
 
 SCORED_COLUMNS = S.OBSERVATION_COLUMNS + [S.PREDICTED, "probability"]
@@ -70,7 +70,7 @@ def tuned(spark: SparkSession, data: PreparedDataset, method: str = T.RANDOM_FOR
 
 
 def _model_dir(spark: SparkSession, data: PreparedDataset, method: str, seed: int, mode: str) -> str:
-    tag = data.out_dir.rstrip("/").rsplit("/", 1)[-1]
+    tag = "-".join(data.out_dir.rstrip("/").rsplit("/", 2)[-2:])
     return stable_work_dir(spark, f"models/{tag}/{method}-{mode}-{seed}")
 
 
@@ -78,9 +78,10 @@ def saved_tuned(spark: SparkSession, base_dir: str, method: str = T.RANDOM_FORES
                 seed: int = DEFAULT_SEED, mode: str = "raw") -> tuple[T.TunedModel, str]:
     """The tuned model for these inputs, loaded when saved before, else tuned and saved."""
     data = prepared_once(spark, base_dir, seed)
-    path = _model_dir(spark, data, method, seed, mode)
+    folder = _model_dir(spark, data, method, seed, mode)
     settings = SCALING_MODES[mode] if method != T.MLP else SCALING_MODES["std_mean"]
-    if is_complete(spark, path):
+    path = completed_attempt(spark, folder)
+    if path is not None:
         model = CrossValidatorModel.load(f"{path}/model")
         encoder = model.bestModel.stages[0]
         clf = model.bestModel.stages[1]
@@ -91,11 +92,19 @@ def saved_tuned(spark: SparkSession, base_dir: str, method: str = T.RANDOM_FORES
         return T.TunedModel(method, model, [p for p, _ in grid], labels), path
     result = tuned(spark, data, method, seed, features_col=settings["features_col"],
                    with_std=settings["with_std"], with_mean=settings["with_mean"])
+    name, path = new_attempt(folder)
     result.model.write().overwrite().save(f"{path}/model")
-    mark_complete(spark, path)
+    mark_complete(spark, folder, name)
     return result, path
 
 
+def load_tuned(spark: SparkSession, base_dir: str, method: str = T.RANDOM_FOREST,
+               seed: int = DEFAULT_SEED) -> CrossValidatorModel:
+    """The saved tuned unit for these inputs, read from its folder (tuned and saved first if missing)."""
+    _, path = saved_tuned(spark, base_dir, method, seed)
+    return CrossValidatorModel.load(f"{path}/model")
+
+
 def grid_search_cv(spark: SparkSession, base_dir: str, method: str = T.RANDOM_FOREST,
                    seed: int = DEFAULT_SEED, k: int = 5) -> DataFrame:
     """Mean k-fold accuracy per grid point, the best one flagged (and refitted on all training rows)."""
@@ -193,8 +202,8 @@ def scorable_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def batch_score(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Clean station reports scored by the saved tuned forest (no target needed)."""
-    result, _ = saved_tuned(spark, base_dir, T.RANDOM_FOREST, seed)
-    scored = T.score(result.model.bestModel, scorable_reports(spark, base_dir))
+    model = load_tuned(spark, base_dir, T.RANDOM_FOREST, seed)
+    scored = T.score(model.bestModel, scorable_reports(spark, base_dir))
     return scored.select("report_id", "station", "observed_at", S.PREDICTED, "probability")
 
 

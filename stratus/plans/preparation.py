@@ -262,12 +262,15 @@ def prepared_once(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED)
     input files (paths, sizes, modification times) and the seed, so a changed
     input or another seed prepares afresh.
     """
-    from stratus.session import fingerprint, is_complete, mark_complete, stable_work_dir
+    from stratus.session import completed_attempt, fingerprint, mark_complete, new_attempt, stable_work_dir
     digest = fingerprint(spark, _input_paths(base_dir))
-    out_dir = stable_work_dir(spark, f"prepared/{digest}-{seed}")
-    if not is_complete(spark, out_dir):
+    folder = stable_work_dir(spark, f"prepared/{digest}-{seed}")
+    out_dir = completed_attempt(spark, folder)
+    if out_dir is None:
+        # Each run writes its own attempt folder; the marker naming it is written last.
+        name, out_dir = new_attempt(folder)
         prepare(spark, base_dir, seed, out_dir)
-        mark_complete(spark, out_dir)
+        mark_complete(spark, folder, name)
     read = spark.read.parquet
     dataset = read(f"{out_dir}/dataset")
     sampled = read(f"{out_dir}/sampled")

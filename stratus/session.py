@@ -79,20 +79,54 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Create an empty ``_COMPLETE`` marker file in ``folder``."""
+def mark_complete(spark: SparkSession, folder: str, attempt: str = "") -> None:
+    """Write ``folder/_COMPLETE`` naming the finished attempt (a sub-folder); the marker is written last."""
     fs, hpath = _fs(spark, folder.rstrip("/") + "/_COMPLETE")
-    fs.create(hpath, True).close()
+    out = fs.create(hpath, True)
+    out.write(bytearray(attempt.encode("utf-8")))
+    out.close()
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, folder.rstrip("/") + "/_COMPLETE")
 
 
+def completed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The attempt folder named by ``folder/_COMPLETE``, or None when no attempt has finished."""
+    fs, hpath = _fs(spark, folder.rstrip("/") + "/_COMPLETE")
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    reader = spark.sparkContext._jvm.java.io.BufferedReader(
+        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    name = reader.readLine()
+    reader.close()
+    return f"{folder.rstrip('/')}/{name}" if name else None
+
+
+def new_attempt(folder: str) -> tuple[str, str]:
+    """A fresh attempt sub-folder of ``folder``: (name, full path). Concurrent runs never share one."""
+    name = f"attempt-{uuid.uuid4().hex}"
+    return name, f"{folder.rstrip('/')}/{name}"
+
+
+def code_digest() -> str:
+    """A digest of this package's source, so results saved by other code are never reused."""
+    import hashlib
+    import pathlib
+    digest = hashlib.sha1()
+    root = pathlib.Path(__file__).resolve().parent
+    for path in sorted(root.rglob("*.py")):
+        digest.update(str(path.relative_to(root)).encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the paths with the size and modification time of every file below them."""
+    """A digest of the package source and of the paths with the size and modification time of their files."""
     import hashlib
     digest = hashlib.sha1()
+    digest.update(code_digest().encode())
     for p in paths:
         fs, hpath = _fs(spark, p)
         digest.update(p.encode())

@@ -19,6 +19,8 @@ behind ``received_at``) never drops a report: no watermark is placed on
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,6 +41,11 @@ def report_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: i
     return reader.parquet(source_dir)
 
 
+def _name(kind: str) -> str:
+    """A query name for monitoring; unique, as active queries of a session must be."""
+    return f"{kind}-{uuid.uuid4().hex[:8]}"
+
+
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
@@ -69,18 +76,29 @@ def quarantine_stream(stream: DataFrame) -> DataFrame:
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
     writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).queryName(name))
+              .option("checkpointLocation", checkpoint).queryName(_name(name)))
     return _trigger(writer, trigger).start(path)
 
 
 def start_station_reports(stream: DataFrame, clean_path: str, quarantine_path: str, checkpoint_dir: str,
-                          trigger: dict | None = None) -> list[StreamingQuery]:
-    """Append clean, classified reports and quarantined ones to two tables (exactly-once file sinks)."""
-    return [
-        _file_sink(clean_stream(stream), clean_path, f"{checkpoint_dir}/clean", trigger, "clean_reports"),
+                          trigger: dict | None = None, late_path: str | None = None,
+                          max_delay_seconds: float = 3600.0) -> list[StreamingQuery]:
+    """Append clean, classified reports and quarantined ones to two tables (exactly-once file sinks).
+
+    With ``late_path``, the clean reports received more than
+    ``max_delay_seconds`` after their reading time also go to a side output
+    there; lateness depends only on the two timestamps of a report.
+    """
+    clean = clean_stream(stream)
+    queries = [
+        _file_sink(clean, clean_path, f"{checkpoint_dir}/clean", trigger, "clean_reports"),
         _file_sink(quarantine_stream(stream), quarantine_path, f"{checkpoint_dir}/quarantine", trigger,
                    "quarantined_reports"),
     ]
+    if late_path:
+        queries.append(_file_sink(R.late_reports(clean, max_delay_seconds), late_path,
+                                  f"{checkpoint_dir}/late", trigger, "late_reports"))
+    return queries
 
 
 def start_upsert_observations(stream: DataFrame, table: LatestTable, quarantine_path: str,
@@ -98,7 +116,7 @@ def start_upsert_observations(stream: DataFrame, table: LatestTable, quarantine_
 
     upsert = (_trigger(stream.writeStream.foreachBatch(merge)
                        .option("checkpointLocation", f"{checkpoint_dir}/upsert")
-                       .queryName("upsert_observations"), trigger).start())
+                       .queryName(_name("upsert_observations")), trigger).start())
     return [upsert, _file_sink(quarantine_stream(stream), quarantine_path, f"{checkpoint_dir}/quarantine",
                                trigger, "upsert_quarantine")]
 
@@ -123,7 +141,7 @@ def start_condition_counts(stream: DataFrame, table: LatestTable, checkpoint_dir
         table.merge(batch)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(merge)
-              .option("checkpointLocation", f"{checkpoint_dir}/counts").queryName("condition_counts"))
+              .option("checkpointLocation", f"{checkpoint_dir}/counts").queryName(_name("condition_counts")))
     return _trigger(writer, trigger).start()
 
 

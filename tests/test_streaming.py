@@ -36,7 +36,8 @@ def test_restart_gives_batch_result(spark, tmp_path):
     table = observation_table(f"{work}/current")
 
     def start(stream):
-        return (SR.start_station_reports(stream, f"{work}/clean", f"{work}/q", f"{work}/cp")
+        return (SR.start_station_reports(stream, f"{work}/clean", f"{work}/q", f"{work}/cp",
+                                         late_path=f"{work}/side")
                 + SR.start_upsert_observations(stream, table, f"{work}/q2", f"{work}/cp2")
                 + [SR.start_late_reports(stream, f"{work}/late", f"{work}/cp3")])
 
@@ -52,5 +53,6 @@ def test_restart_gives_batch_result(spark, tmp_path):
     assert [r[0] for r in spark.read.parquet(f"{work}/q").select("report_id").collect()] == [2]
     current = {tuple(r) for r in table.read(spark).select(*S.REPORT_COLUMNS, S.WEATHER_CONDITION).collect()}
     assert current == {tuple(r) for r in R.current_observations(everything).collect()}
-    late = {r[0] for r in spark.read.parquet(f"{work}/late").select("report_id").collect()}
-    assert late == {3, 4}
+    for folder in ("late", "side"):
+        late = {r[0] for r in spark.read.parquet(f"{work}/{folder}").select("report_id").collect()}
+        assert late == {3, 4}
