@@ -22,13 +22,14 @@ def csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def csv_scan_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.infer_types(csv_scan(spark, base_dir))
+    parsed = _parsed(spark, base_dir).cache()
+    return L.infer_types(L.cells(L.records(parsed)), L.read_files(parsed))
 
 
 def csv_consolidate(spark: SparkSession, base_dir: str) -> DataFrame:
     """UTF-8 CSV records with columns matched by header name; missing columns are null."""
-    recs = L.records(_parsed(spark, base_dir)).cache()
-    return L.by_name(recs, L.header_names(recs))
+    parsed = _parsed(spark, base_dir).cache()
+    return L.by_name(L.records(parsed), L.header_names(L.read_files(parsed)))
 
 
 def csv_encoding_fallback(spark: SparkSession, base_dir: str) -> DataFrame:

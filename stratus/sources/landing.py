@@ -45,7 +45,8 @@ _BATCH = 20_000
 
 def _decode(content: bytes) -> tuple[str | None, str | None]:
     try:
-        return UTF8, content.decode("utf-8")
+        # Valid UTF-8, with or without a leading byte-order mark (which is not part of the header).
+        return UTF8, content.decode("utf-8-sig")
     except UnicodeDecodeError:
         pass
     if content[:2] in (b"\xff\xfe", b"\xfe\xff"):
@@ -70,6 +71,7 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             encoding, text = _decode(bytes(content))
             rows = []
             count = 0
+            header = None
             if text is not None:
                 recs = _records(text, "," if encoding == UTF8 else "\t")
                 header = next(recs, None)
@@ -80,16 +82,16 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         yield pd.DataFrame(rows, columns=["path", "encoding", "records", "line_no",
                                                           "header", "fields"])
                         rows = []
-            rows.append((path, encoding, count, None, None, None))
+            rows.append((path, encoding, count, None, header, None))
             yield pd.DataFrame(rows, columns=["path", "encoding", "records", "line_no", "header", "fields"])
 
 
 def parse_files(files: DataFrame) -> DataFrame:
     """One summary row per ``.csv`` file (line_no null) and one row per data record.
 
-    Summary rows carry the detected encoding (null when rejected) and the
-    record count; record rows carry the file's header and the record's fields
-    (empty field -> null).
+    Summary rows carry the detected encoding (null when rejected), the record
+    count and the header; record rows carry the file's header and the
+    record's fields (empty field -> null).
     """
     csv_files = files.where(F.col("path").endswith(".csv")).select("path", "content")
     # Ship the parser with the task, so executors need not have this package installed.
@@ -122,12 +124,17 @@ def cells(recs: DataFrame) -> DataFrame:
     return zipped.where(F.col("column_name").isNotNull()).select("path", "line_no", "column_name", "value")
 
 
-def header_names(recs: DataFrame) -> list[str]:
-    """Distinct header names of the records (file metadata, bounded by the schema variety).
+def read_files(parsed: DataFrame, encodings=(UTF8,)) -> DataFrame:
+    """Summary rows of the files read with one of ``encodings`` (header-only files included)."""
+    return parsed.where(F.col("line_no").isNull() & F.col("encoding").isin(list(encodings)))
+
+
+def header_names(files: DataFrame) -> list[str]:
+    """Distinct header names of the given file rows (file metadata, bounded by the schema variety).
 
     Observation columns come first in their canonical order, then any other name sorted.
     """
-    names = [r[0] for r in recs.select(F.explode("header").alias("n")).distinct().collect()
+    names = [r[0] for r in files.select(F.explode("header").alias("n")).distinct().collect()
              if r[0] is not None]
     canonical = [c for c in S.OBSERVATION_COLUMNS if c in names]
     return canonical + sorted(n for n in names if n not in set(canonical))
@@ -154,8 +161,12 @@ def as_timestamp(v):
     return F.when(v.rlike(_TIMESTAMP), v.try_cast("timestamp_ntz"))
 
 
-def infer_types(cell_rows: DataFrame) -> DataFrame:
-    """Per header name: non-empty count and the first of INT, DOUBLE, TIMESTAMP, STRING fitting every value."""
+def infer_types(cell_rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Per header name: non-empty count and the first of INT, DOUBLE, TIMESTAMP, STRING fitting every value.
+
+    With ``files`` (summary rows), names found only in header-only files are
+    listed too, as STRING with no values.
+    """
     v = F.col("value")
     fits_int = v.rlike(_INT) & v.try_cast("int").isNotNull()
     fits_double = v.rlike(_DECIMAL)
@@ -167,9 +178,16 @@ def infer_types(cell_rows: DataFrame) -> DataFrame:
     agg = cell_rows.groupBy("column_name").agg(
         F.count(v).alias("non_null"), all_fit(fits_int).alias("_i"), all_fit(fits_double).alias("_d"),
         all_fit(fits_ts).alias("_t"))
-    kind = (F.when(F.col("_i"), "INT").when(F.col("_d"), "DOUBLE").when(F.col("_t"), "TIMESTAMP")
+    if files is not None:
+        names = files.select(F.explode("header").alias("column_name")).where(
+            F.col("column_name").isNotNull()).distinct()
+        agg = names.join(agg, "column_name", "left")
+    kind = (F.when(F.col("_i") & (F.col("non_null") > 0), "INT")
+            .when(F.col("_d") & (F.col("non_null") > 0), "DOUBLE")
+            .when(F.col("_t") & (F.col("non_null") > 0), "TIMESTAMP")
             .otherwise("STRING"))
-    return agg.select("column_name", kind.alias("inferred_type"), F.col("non_null").cast("long"))
+    return agg.select("column_name", kind.alias("inferred_type"),
+                      F.coalesce(F.col("non_null"), F.lit(0)).cast("long").alias("non_null"))
 
 
 EXPORT_COLUMNS = S.OBSERVATION_COLUMNS + ["station_note"]

@@ -17,6 +17,7 @@ FILES = [
     ("d/4.csv", "a\tb\n5\té\n".encode("utf-16")),
     ("d/5.csv", b"\xff\xff\xff"),
     ("d/6.csv", b"a,b\n"),
+    ("d/7.csv", b"\xef\xbb\xbfh,a\n"),
     ("d/notes.txt", b"anything"),
 ]
 
@@ -32,14 +33,15 @@ def test_file_report(parsed):
     got = {r["path"]: (r["encoding"], r["status"], r["records"]) for r in L.file_report(parsed).collect()}
     assert got == {"d/1.csv": ("utf-8", "read", 1), "d/2.csv": ("utf-8", "read", 1),
                    "d/3.csv": ("utf-8", "read", 1), "d/4.csv": ("utf-16", "read", 1),
-                   "d/5.csv": (None, "rejected", 0), "d/6.csv": ("utf-8", "read", 0)}
+                   "d/5.csv": (None, "rejected", 0), "d/6.csv": ("utf-8", "read", 0),
+                   "d/7.csv": ("utf-8", "read", 0)}
     assert [r["path"] for r in L.rejected_files(parsed).collect()] == ["d/5.csv"]
 
 
 def test_columns_match_by_name(parsed):
     recs = L.records(parsed, (L.UTF8, L.UTF16))
-    names = L.header_names(recs)
-    assert names == ["a", "b", "c"]
+    names = L.header_names(L.read_files(parsed, (L.UTF8, L.UTF16)))
+    assert names == ["a", "b", "c", "h"]
     got = {r["path"]: (r["a"], r["b"], r["c"]) for r in L.by_name(recs, names).collect()}
     assert got == {"d/1.csv": ("1", "2", None), "d/2.csv": ("3", "4", None),
                    "d/3.csv": ("7", None, 'x, "quoted"'), "d/4.csv": ("5", "é", None)}
@@ -48,8 +50,8 @@ def test_columns_match_by_name(parsed):
 def test_cells_and_inference(parsed):
     cells = L.cells(L.records(parsed))
     assert cells.count() == 6
-    kinds = {r[0]: (r[1], r[2]) for r in L.infer_types(cells).collect()}
-    assert kinds == {"a": ("INT", 3), "b": ("INT", 2), "c": ("STRING", 1)}
+    kinds = {r[0]: (r[1], r[2]) for r in L.infer_types(cells, L.read_files(parsed)).collect()}
+    assert kinds == {"a": ("INT", 3), "b": ("INT", 2), "c": ("STRING", 1), "h": ("STRING", 0)}
 
 
 def test_typed_casts_are_guarded(spark):
