@@ -165,16 +165,16 @@ def approx_measure_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- sampling and splits ----------------------------------------------------------------------
 
 def stratified_undersample(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    return sampling.stratified_undersample(observations(spark, base_dir), seed)
+    return sampling.stratified_undersample(observations_once(spark, base_dir), seed)
 
 
 def train_test_split(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    return sampling.train_test_split(observations(spark, base_dir), seed)
+    return sampling.train_test_split(observations_once(spark, base_dir), seed)
 
 
 def cv_fold_assignment(spark: SparkSession, base_dir: str, k: int = 5,
                        seed: int = DEFAULT_SEED) -> DataFrame:
-    return sampling.assign_folds(observations(spark, base_dir), k, seed)
+    return sampling.assign_folds(observations_once(spark, base_dir), k, seed)
 
 
 @dataclass
@@ -255,6 +255,26 @@ def _input_paths(base_dir: str) -> list[str]:
     return [table_path(base_dir, t) for t in S.WIDE_TABLES + [S.STATION_TABLE]]
 
 
+def _once(spark: SparkSession, base_dir: str, purpose: str, build) -> str:
+    """Run ``build(out_dir)`` once per input version (code and input files); return its folder."""
+    from stratus.session import completed_attempt, fingerprint, mark_complete, new_attempt, stable_work_dir
+    folder = stable_work_dir(spark, f"{purpose}/{fingerprint(spark, _input_paths(base_dir))}")
+    out_dir = completed_attempt(spark, folder)
+    if out_dir is None:
+        # Each run writes its own attempt folder; the marker naming it is written last.
+        name, out_dir = new_attempt(folder)
+        build(out_dir)
+        mark_complete(spark, folder, name)
+    return out_dir
+
+
+def observations_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The observation dataset written once per input version, read back as a table."""
+    out_dir = _once(spark, base_dir, "observations",
+                    lambda d: observations(spark, base_dir).write.mode("overwrite").parquet(f"{d}/dataset"))
+    return spark.read.parquet(f"{out_dir}/dataset")
+
+
 def prepared_once(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> PreparedDataset:
     """``prepare`` run once per input version and seed; later calls read the written datasets.
 
@@ -262,15 +282,7 @@ def prepared_once(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED)
     input files (paths, sizes, modification times) and the seed, so a changed
     input or another seed prepares afresh.
     """
-    from stratus.session import completed_attempt, fingerprint, mark_complete, new_attempt, stable_work_dir
-    digest = fingerprint(spark, _input_paths(base_dir))
-    folder = stable_work_dir(spark, f"prepared/{digest}-{seed}")
-    out_dir = completed_attempt(spark, folder)
-    if out_dir is None:
-        # Each run writes its own attempt folder; the marker naming it is written last.
-        name, out_dir = new_attempt(folder)
-        prepare(spark, base_dir, seed, out_dir)
-        mark_complete(spark, folder, name)
+    out_dir = _once(spark, base_dir, f"prepared-{seed}", lambda d: prepare(spark, base_dir, seed, d))
     read = spark.read.parquet
     dataset = read(f"{out_dir}/dataset")
     sampled = read(f"{out_dir}/sampled")
