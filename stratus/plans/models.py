@@ -32,7 +32,9 @@ SCALING_MODES = {
 
 
 def _parallelism(spark: SparkSession) -> int:
-    return max(1, min(8, spark.sparkContext.defaultParallelism))
+    """Grid points fitted at once: fits of small folds leave cores idle between their jobs,
+    so twice the default parallelism (at most 16) keeps the cluster busy."""
+    return max(1, min(16, 2 * spark.sparkContext.defaultParallelism))
 
 
 def _single(spark: SparkSession, base_dir: str, method: str, seed: int) -> DataFrame:
