@@ -137,11 +137,15 @@ def tune(encoder: PipelineModel, train: DataFrame, method: str, k: int = 5, seed
     clf = make_classifier(method, num_features, len(labels), features_col, seed)
     grid = param_grid(method, clf, num_features, len(labels))
     pipeline = Pipeline(stages=[encoder, clf, label_decoder(labels)])
-    folded = assign_folds(train, k, seed, FOLD)
+    # The search filters the rows once per fold; assign folds once and keep them (memory, then disk).
+    folded = assign_folds(train, k, seed, FOLD).persist()
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=[pm for _, pm in grid],
                         evaluator=accuracy_evaluator(), foldCol=FOLD, numFolds=k, seed=seed,
                         parallelism=parallelism, collectSubModels=collect_sub_models)
-    model = cv.fit(folded)
+    try:
+        model = cv.fit(folded)
+    finally:
+        folded.unpersist()
     return TunedModel(method, model, [p for p, _ in grid], labels)
 
 
