@@ -11,7 +11,7 @@ from stratus import schema as S
 from stratus.functions.conditions import classify
 from stratus.operators import reports as R
 from stratus.session import new_work_dir
-from stratus.sources.latest_table import LatestTable
+from stratus.sources.latest_table import LatestLog, LatestTable
 from stratus.sources.tables import read_reports, read_stations
 
 
@@ -71,6 +71,11 @@ def observation_table(path: str) -> LatestTable:
                        partition_by=F.date_format("observed_at", "yyyy-MM"))
 
 
+def observation_log(path: str) -> LatestLog:
+    """The current-observation table as a merge-on-read log, for continuous feeds."""
+    return LatestLog(path, key=R.KEY, order=["received_at", "report_id"])
+
+
 def merge_reports(table: LatestTable, reports: DataFrame) -> None:
     """Merge valid reports into the current-observation table (classified at merge time)."""
     valid = reports.where(R.is_valid(reports)).select(*S.REPORT_COLUMNS)

@@ -29,7 +29,7 @@ from stratus import schema as S
 from stratus.functions.conditions import classify
 from stratus.operators import reports as R
 from stratus.operators.training import score
-from stratus.sources.latest_table import LatestTable
+from stratus.sources.latest_table import LatestLog, LatestTable
 
 ARRIVAL_DELAY = "1 hour"
 
@@ -101,18 +101,27 @@ def start_station_reports(stream: DataFrame, clean_path: str, quarantine_path: s
     return queries
 
 
-def start_upsert_observations(stream: DataFrame, table: LatestTable, quarantine_path: str,
+def _merge_batch(table: LatestTable | LatestLog, batch: DataFrame, batch_id: int) -> None:
+    if isinstance(table, LatestLog):
+        table.append(batch, batch_id)
+    else:
+        table.merge(batch)
+
+
+def start_upsert_observations(stream: DataFrame, table: LatestTable | LatestLog, quarantine_path: str,
                               checkpoint_dir: str, trigger: dict | None = None) -> list[StreamingQuery]:
     """Merge every micro-batch of valid reports into the current-observation table.
 
     The merge keeps the newest version per (station, observed_at), so a
     replayed batch, late reports and corrections in any batch order all end
-    in the same table.
+    in the same table. With a ``LatestLog`` each micro-batch only appends its
+    own reduced rows (merge on read; compact the log from time to time); with
+    a ``LatestTable`` it rewrites the partitions it touches.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(F.col("observed_at").isNotNull()).select(
             *S.REPORT_COLUMNS, classify(F.col(S.DESCRIPTION)).alias(S.WEATHER_CONDITION))
-        table.merge(valid)
+        _merge_batch(table, valid, batch_id)
 
     upsert = (_trigger(stream.writeStream.foreachBatch(merge)
                        .option("checkpointLocation", f"{checkpoint_dir}/upsert")
@@ -121,13 +130,12 @@ def start_upsert_observations(stream: DataFrame, table: LatestTable, quarantine_
                                trigger, "upsert_quarantine")]
 
 
-def condition_count_table(path: str) -> LatestTable:
+def condition_count_table(path: str) -> LatestLog:
     """Running counts keyed by (station, day, class); a larger count is a newer value."""
-    return LatestTable(path, key=["station", "day", S.WEATHER_CONDITION], order=["n"],
-                       partition_by=F.date_format("day", "yyyy-MM"))
+    return LatestLog(path, key=["station", "day", S.WEATHER_CONDITION], order=["n"])
 
 
-def start_condition_counts(stream: DataFrame, table: LatestTable, checkpoint_dir: str,
+def start_condition_counts(stream: DataFrame, table: LatestTable | LatestLog, checkpoint_dir: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Running report counts per (station, observed day, class), merged into a keyed table.
 
@@ -138,7 +146,7 @@ def start_condition_counts(stream: DataFrame, table: LatestTable, checkpoint_dir
     counts = R.condition_counts(clean_stream(stream))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch)
+        _merge_batch(table, batch, batch_id)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", f"{checkpoint_dir}/counts").queryName(_name("condition_counts")))

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from stratus import schema as S
 from stratus.operators import reports as R
-from stratus.plans.reports import merge_reports, observation_table
+from stratus.plans.reports import merge_reports, observation_log, observation_table
 
 D = dt.datetime
 
@@ -66,3 +66,22 @@ def test_lateness_and_volume(spark):
     assert late == {2: 7200.0, 3: 176400.0, 5: 10800.0}
     vol = {r["station"]: (r["reports"], r["rank"]) for r in R.station_report_volume(clean).collect()}
     assert vol == {"A": (3, 1), "B": (1, 2)}
+
+
+def test_log_append_replay_and_compaction(spark, tmp_path):
+    feed = _reports(spark, ROWS).where(F.col("observed_at").isNotNull()).withColumn(
+        S.WEATHER_CONDITION, F.lit(None).cast("string"))
+    log = observation_log(str(tmp_path / "log"))
+    log.append(feed.where(F.col("report_id").isin([2, 5])), 0)
+    log.append(feed.where(F.col("report_id").isin([1, 3])), 1)
+    log.append(feed.where(F.col("report_id").isin([1, 3])), 1)  # a replayed batch
+    expected = {(r["station"], r["observed_at"], r["report_id"]) for r in R.latest_per_key(feed).collect()}
+
+    def keys():
+        return {(r["station"], r["observed_at"], r["report_id"]) for r in log.read(spark).collect()}
+
+    assert keys() == expected and log.read(spark).count() == len(expected)
+    log.compact(spark)
+    assert keys() == expected
+    log.append(feed.where(F.col("report_id") == 1), 2)  # an old version arriving after compaction
+    assert keys() == expected

@@ -5,7 +5,7 @@ import datetime as dt
 
 from stratus import schema as S
 from stratus.operators import reports as R
-from stratus.plans.reports import observation_table
+from stratus.plans.reports import observation_log, observation_table
 from stratus.streaming import reports as SR
 
 D = dt.datetime
@@ -34,11 +34,13 @@ def _run(spark, feed, start):
 def test_restart_gives_batch_result(spark, tmp_path):
     feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
     table = observation_table(f"{work}/current")
+    log = observation_log(f"{work}/current_log")
 
     def start(stream):
         return (SR.start_station_reports(stream, f"{work}/clean", f"{work}/q", f"{work}/cp",
                                          late_path=f"{work}/side")
                 + SR.start_upsert_observations(stream, table, f"{work}/q2", f"{work}/cp2")
+                + SR.start_upsert_observations(stream, log, f"{work}/q4", f"{work}/cp4")
                 + [SR.start_late_reports(stream, f"{work}/late", f"{work}/cp3")])
 
     _write(spark, FIRST, f"{feed}/a")
@@ -51,8 +53,10 @@ def test_restart_gives_batch_result(spark, tmp_path):
     clean = spark.read.parquet(f"{work}/clean")
     assert sorted(r[0] for r in clean.select("report_id").collect()) == [1, 3, 4]
     assert [r[0] for r in spark.read.parquet(f"{work}/q").select("report_id").collect()] == [2]
-    current = {tuple(r) for r in table.read(spark).select(*S.REPORT_COLUMNS, S.WEATHER_CONDITION).collect()}
-    assert current == {tuple(r) for r in R.current_observations(everything).collect()}
+    expected = {tuple(r) for r in R.current_observations(everything).collect()}
+    for t in (table, log):
+        current = {tuple(r) for r in t.read(spark).select(*S.REPORT_COLUMNS, S.WEATHER_CONDITION).collect()}
+        assert current == expected
     for folder in ("late", "side"):
         late = {r[0] for r in spark.read.parquet(f"{work}/{folder}").select("report_id").collect()}
         assert late == {3, 4}
