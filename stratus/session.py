@@ -7,6 +7,7 @@ session's ``spark.checkpoint.dir``, which a cluster points at shared storage.
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.sql import SparkSession
@@ -110,8 +111,9 @@ def new_attempt(folder: str) -> tuple[str, str]:
     return name, f"{folder.rstrip('/')}/{name}"
 
 
+@functools.lru_cache(maxsize=1)
 def code_digest() -> str:
-    """A digest of this package's source, so results saved by other code are never reused."""
+    """A digest of this package's source as loaded, so results saved by other code are never reused."""
     import hashlib
     import pathlib
     digest = hashlib.sha1()
