@@ -168,3 +168,27 @@ def encoder_statistics(model: PipelineModel, df: DataFrame, numeric: list[str] |
 
 def label_range(spark: SparkSession, k: int) -> DataFrame:
     return spark.range(k).select(F.col("id").cast("double").alias(S.LABEL))
+
+
+def pipeline_stages(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """One row per fitted stage: kind, input and output columns, and the size it learned.
+
+    Size is the vocabulary length of an indexer, the vector width of the
+    assembler, one-hot encoder (per input) or scaler.
+    """
+    rows = []
+    for i, stage in enumerate(model.stages):
+        params = {p.name: stage.getOrDefault(p) for p in stage.params if stage.isDefined(p)}
+        inputs = list(params.get("inputCols") or [params.get("inputCol")])
+        outputs = list(params.get("outputCols") or [params.get("outputCol")])
+        if hasattr(stage, "labelsArray"):
+            size = [len(v) for v in stage.labelsArray]
+        elif hasattr(stage, "categorySizes"):
+            size = list(stage.categorySizes)
+        elif hasattr(stage, "mean"):
+            size = [stage.mean.size]
+        else:
+            size = [len(inputs)]
+        rows.append((i, type(stage).__name__, inputs, outputs, size))
+    return spark.createDataFrame(
+        rows, "stage int, kind string, inputs array<string>, outputs array<string>, sizes array<int>")

@@ -150,16 +150,25 @@ def complete(columns: list[str], doubles: list[str]) -> Column:
     return cond
 
 
-def drop_incomplete(attached: DataFrame) -> DataFrame:
-    """The eleven observation columns (raw description as weather_condition), rows with no null or NaN."""
-    shaped = attached.select(
+def observation_projection(attached: DataFrame) -> DataFrame:
+    """The eleven observation columns in canonical order; the raw description stands as weather_condition."""
+    return attached.select(
         S.DATETIME, S.CITY, S.COUNTRY, S.LATITUDE, S.LONGITUDE, *S.MEASURES,
         F.col(S.DESCRIPTION).alias(S.WEATHER_CONDITION))
-    return shaped.where(complete(S.OBSERVATION_COLUMNS, S.NUMERIC_OBSERVATION_COLUMNS))
+
+
+def drop_incomplete(attached: DataFrame) -> DataFrame:
+    """The eleven observation columns (raw description as weather_condition), rows with no null or NaN."""
+    return observation_projection(attached).where(
+        complete(S.OBSERVATION_COLUMNS, S.NUMERIC_OBSERVATION_COLUMNS))
+
+
+def drop_unclassified(rows: DataFrame) -> DataFrame:
+    """Replace the description text by its weather class and drop rows whose text has none."""
+    classified = rows.withColumn(S.WEATHER_CONDITION, classify(F.col(S.WEATHER_CONDITION)))
+    return classified.where(F.col(S.WEATHER_CONDITION).isNotNull())
 
 
 def build_observations(wide: dict[str, DataFrame], stations: DataFrame) -> DataFrame:
-    """Classified, complete observation rows: align, attach the station, classify, drop incomplete."""
-    attached = attach_station(align_measures(wide), stations)
-    classified = attached.withColumn(S.DESCRIPTION, classify(F.col(S.DESCRIPTION)))
-    return drop_incomplete(classified)
+    """Classified, complete observation rows: align, attach the station, drop incomplete, classify."""
+    return drop_unclassified(drop_incomplete(attach_station(align_measures(wide), stations)))

@@ -49,3 +49,8 @@ def fit_encoder(spark: SparkSession, base_dir: str, model_dir: str | None = None
     model = E.fit_encoder(obs)
     model.write().overwrite().save(model_dir or new_work_dir(spark, "encoder") + "/model")
     return E.encode(model, obs).select(*S.OBSERVATION_COLUMNS, S.LABEL, S.FEATURES, S.SCALED_FEATURES)
+
+
+def encode_pipeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The default encoder fitted on the observations, one row per stage with what it learned."""
+    return E.pipeline_stages(spark, E.fit_encoder(observations(spark, base_dir)))

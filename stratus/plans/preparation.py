@@ -90,10 +90,20 @@ def attach_station(spark: SparkSession, base_dir: str) -> DataFrame:
     return obs.attach_station(align_measures(spark, base_dir), read_stations(spark, base_dir))
 
 
+def observation_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Aligned station rows in the eleven observation columns, before any row is dropped."""
+    return obs.observation_projection(attach_station(spark, base_dir))
+
+
 def drop_incomplete(spark: SparkSession, base_dir: str) -> DataFrame:
     return obs.drop_incomplete(attach_station(spark, base_dir))
 
 
+def drop_unclassified(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Complete rows whose description has a weather class, the class in place of the text."""
+    return obs.drop_unclassified(drop_incomplete(spark, base_dir))
+
+
 def measure_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.measure_coverage(read_wide_tables(spark, base_dir))
 
@@ -239,6 +249,13 @@ def split_class_balance(spark: SparkSession, base_dir: str, seed: int = DEFAULT_
 
 # -- CSV sink ---------------------------------------------------------------------------------
 
+def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the observation dataset as a headered CSV folder (replacing it) and read it back as text."""
+    path = new_work_dir(spark, "csv_sink") + "/observations_csv"
+    csv_io.write_observations_csv(observations(spark, base_dir), path)
+    return csv_io.read_csv(spark, path)
+
+
 def csv_sink_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the observation dataset as a headered CSV folder (twice, replacing) and read it back."""
     path = new_work_dir(spark, "csv_sink") + "/observations_csv"

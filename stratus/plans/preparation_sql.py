@@ -70,6 +70,12 @@ ALIGN_MEASURES_SQL = _WITH + "SELECT * FROM aligned"
 
 ATTACH_STATION_SQL = _WITH + "SELECT * FROM attached"
 
+OBSERVATION_PROJECTION_SQL = _WITH + """SELECT datetime, city, country, latitude, longitude, temperature, humidity,
+  pressure, wind_direction, wind_speed, description AS weather_condition
+FROM attached"""
+
+DROP_UNCLASSIFIED_SQL = BUILD_OBSERVATIONS_SQL
+
 DROP_INCOMPLETE_SQL = _WITH + """SELECT datetime, city, country, latitude, longitude, temperature, humidity,
   pressure, wind_direction, wind_speed, description AS weather_condition
 FROM attached

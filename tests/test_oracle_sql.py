@@ -13,6 +13,8 @@ CASES = {
     "align_measures": (preparation.align_measures, preparation_sql.ALIGN_MEASURES_SQL),
     "attach_station": (preparation.attach_station, preparation_sql.ATTACH_STATION_SQL),
     "drop_incomplete": (preparation.drop_incomplete, preparation_sql.DROP_INCOMPLETE_SQL),
+    "observation_projection": (preparation.observation_projection, preparation_sql.OBSERVATION_PROJECTION_SQL),
+    "drop_unclassified": (preparation.drop_unclassified, preparation_sql.DROP_UNCLASSIFIED_SQL),
     "measure_coverage": (preparation.measure_coverage, preparation_sql.MEASURE_COVERAGE_SQL),
     "duplicate_timestamps": (preparation.duplicate_timestamps, preparation_sql.DUPLICATE_TIMESTAMPS_SQL),
     "classify_condition": (preparation.classify_condition, preparation_sql.CLASSIFY_CONDITION_SQL),
