@@ -3,7 +3,9 @@
 Writing and reading use the same options: RFC 4180 quoting (a quote inside a
 field is doubled), no whitespace trimming, and microsecond timestamps, so
 doubles, reading times and text with commas, quotes or accents come back
-unchanged.
+unchanged. Datasets written here mark null as backslash-N so that an empty text
+(written as ``""``) and a null stay distinct; ``read_csv`` with the generic
+options reads other CSV files, where an empty field is null.
 """
 
 from __future__ import annotations
@@ -24,19 +26,22 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "nullValue": "",
-    "emptyValue": '""',
 }
 
+# Options for datasets this module writes: null is backslash-N, an empty text is "".
+EXACT_OPTIONS = {**CSV_OPTIONS, "nullValue": "\\N"}
 
-def write_csv(df: DataFrame, path: str, partitions: int | None = None) -> None:
+
+def write_csv(df: DataFrame, path: str, partitions: int | None = None, options: dict | None = None) -> None:
     """Replace ``path`` with headered CSV part files (one header per file)."""
     out = df.repartition(partitions) if partitions else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**(options or EXACT_OPTIONS)).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a headered CSV folder; with no schema every column is text."""
-    reader = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST")
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
+             options: dict | None = None) -> DataFrame:
+    """Read a headered CSV folder written here (or, with ``CSV_OPTIONS``, any); no schema: all text."""
+    reader = spark.read.options(**(options or EXACT_OPTIONS)).option("mode", "FAILFAST")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
