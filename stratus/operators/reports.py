@@ -86,9 +86,15 @@ def station_report_volume(clean: DataFrame) -> DataFrame:
 
 
 def delay_seconds(received: str = "received_at", observed: str = "observed_at") -> Column:
-    """received minus observed in seconds, microseconds kept, negatives kept."""
-    return (F.unix_micros(F.col(received).cast("timestamp"))
-            - F.unix_micros(F.col(observed).cast("timestamp"))).cast("double") / 1e6
+    """received minus observed in seconds, microseconds kept, negatives kept.
+
+    The two local-clock timestamps are subtracted as a day-time interval,
+    without passing through the session time zone, so a daylight-saving
+    change between them does not shift the delay.
+    """
+    d = f"({received} - {observed})"
+    return F.expr(f"CAST(extract(DAY FROM {d}) * 86400 + extract(HOUR FROM {d}) * 3600 "
+                  f"+ extract(MINUTE FROM {d}) * 60 + extract(SECOND FROM {d}) AS DOUBLE)")
 
 
 def report_lateness(clean: DataFrame, late_after: float = 3600.0, accuracy: int = 10_000) -> DataFrame:

@@ -85,3 +85,14 @@ def test_log_append_replay_and_compaction(spark, tmp_path):
     assert keys() == expected
     log.append(feed.where(F.col("report_id") == 1), 2)  # an old version arriving after compaction
     assert keys() == expected
+
+
+def test_delay_ignores_session_time_zone(spark):
+    df = spark.createDataFrame([(D(2024, 3, 10, 1, 30), D(2024, 3, 10, 3, 30, 0, 250000))],
+                               "observed_at timestamp_ntz, received_at timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # clocks jump at 02:00
+        assert df.select(R.delay_seconds()).first()[0] == 7200.25
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
