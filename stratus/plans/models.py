@@ -158,13 +158,15 @@ def train_and_evaluate(spark: SparkSession, base_dir: str, method: str = T.RANDO
     T.check_method(method)
     data = prepared_once(spark, base_dir, seed)
     result, _ = saved_tuned(spark, base_dir, method, seed)
-    scored = T.score(result.model.bestModel, data.testing).cache()
-    metrics = evaluate(scored).crossJoin(scored.agg(F.count(F.lit(1)).alias("rows_scored")))
-    row = metrics.first()
-    scored.unpersist()
+    scored = T.score(result.model.bestModel, data.testing)
+    # One pass over the scored rows: (actual, predicted) counts, at most K x K rows.
+    pairs = M.pair_counts(scored, S.WEATHER_CONDITION, S.PREDICTED).cache()
+    row = M.prediction_metrics(pairs).first()
+    rows_scored = pairs.agg(F.sum("n")).first()[0] or 0
+    pairs.unpersist()
     return spark.createDataFrame(
         [(method, row["accuracy"], row["macro_precision"], row["macro_recall"], row["macro_f1"],
-          row["rows_scored"])],
+          int(rows_scored))],
         "method string, accuracy double, macro_precision double, macro_recall double, "
         "macro_f1 double, rows_scored bigint")
 
