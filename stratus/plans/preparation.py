@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus import schema as S
-from stratus.functions.conditions import WEATHER_CLASSES
 from stratus.functions.stations import column_form
 from stratus.operators import labeling, observations as obs, profiling, sampling
 from stratus.session import new_work_dir
