@@ -151,6 +151,20 @@ def with_station_attributes(reports: DataFrame, stations: DataFrame) -> DataFram
             .drop("_form", "_City"))
 
 
+def scorable(clean: DataFrame, stations: DataFrame) -> DataFrame:
+    """Reports a model can score: station attributes attached, five measures and both coordinates set.
+
+    The model reads the five measures and the station coordinates, so a
+    report missing any of them (null or NaN) is left out rather than failing
+    the job.
+    """
+    attached = with_station_attributes(clean, stations)
+    usable = F.lit(True)
+    for c in S.MEASURES + [S.LATITUDE, S.LONGITUDE]:
+        usable = usable & F.col(c).isNotNull() & ~F.isnan(F.col(c))
+    return attached.where(usable)
+
+
 def feed_observations(current: DataFrame, stations: DataFrame) -> DataFrame:
     """Current reports as observation rows; rows with a null, NaN or unclassified value are dropped."""
     attached = with_station_attributes(current, stations)

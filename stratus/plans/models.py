@@ -195,13 +195,8 @@ def scaling_mode_comparison(spark: SparkSession, base_dir: str, seed: int = DEFA
 
 
 def scorable_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean reports with all five measures and a station attribute row, ready for scoring."""
-    clean = R.clean_reports(read_reports(spark, base_dir))
-    attached = R.with_station_attributes(clean, read_stations(spark, base_dir))
-    measured = F.lit(True)
-    for m in S.MEASURES:
-        measured = measured & F.col(m).isNotNull() & ~F.isnan(F.col(m))
-    return attached.where(measured)
+    """Clean reports with all five measures and station coordinates, ready for scoring."""
+    return R.scorable(R.clean_reports(read_reports(spark, base_dir)), read_stations(spark, base_dir))
 
 
 def batch_score(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -162,12 +162,7 @@ def start_late_reports(stream: DataFrame, path: str, checkpoint_dir: str,
 
 def start_scoring(stream: DataFrame, model, stations: DataFrame, path: str, checkpoint_dir: str,
                   trigger: dict | None = None) -> StreamingQuery:
-    """Score each new clean report having all five measures and a station attribute row."""
-    clean = clean_stream(stream)
-    attached = R.with_station_attributes(clean, stations)
-    measured = F.lit(True)
-    for m in S.MEASURES:
-        measured = measured & F.col(m).isNotNull() & ~F.isnan(F.col(m))
-    scored = score(model, attached.where(measured))
+    """Score each new clean report having all five measures and station coordinates."""
+    scored = score(model, R.scorable(clean_stream(stream), stations))
     out = scored.select("report_id", "station", "observed_at", S.PREDICTED, "probability")
     return _file_sink(out, path, f"{checkpoint_dir}/scores", trigger, "scored_reports")

@@ -96,3 +96,12 @@ def test_delay_ignores_session_time_zone(spark):
         assert df.select(R.delay_seconds()).first()[0] == 7200.25
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_scorable_needs_measures_and_coordinates(spark):
+    clean = R.clean_reports(_reports(spark, ROWS))
+    # Made-up dimension: station B has no coordinates.
+    stations = spark.createDataFrame([("A", "X", 1.0, 2.0), ("B", "X", None, None)],
+                                     "City string, Country string, Latitude double, Longitude double")
+    ids = sorted(r["report_id"] for r in R.scorable(clean, stations).collect())
+    assert ids == [1, 5]  # report 2 lacks humidity; report 3 belongs to B
