@@ -30,16 +30,19 @@ from stratus import schema as S
 
 
 def label_indexer(target: str = S.WEATHER_CONDITION, label: str = S.LABEL) -> StringIndexer:
+    """Target class -> label by falling frequency, ties alphabetical; unseen or null is an error."""
     return StringIndexer(inputCol=target, outputCol=label, stringOrderType="frequencyDesc",
                          handleInvalid="error")
 
 
 def category_indexer(columns: list[str]) -> StringIndexer:
+    """Categorical columns -> indices by falling frequency; unseen and null share the extra index."""
     return StringIndexer(inputCols=columns, outputCols=[f"{c}_indexed" for c in columns],
                          stringOrderType="frequencyDesc", handleInvalid="keep")
 
 
 def one_hot_encoder(columns: list[str]) -> OneHotEncoder:
+    """Category indices -> indicator vectors with a last slot for unseen or null values."""
     return OneHotEncoder(inputCols=[f"{c}_indexed" for c in columns],
                          outputCols=[f"{c}_indexed_encoded" for c in columns], handleInvalid="keep")
 
@@ -47,6 +50,7 @@ def one_hot_encoder(columns: list[str]) -> OneHotEncoder:
 def encoder_pipeline(numeric: list[str] | None = None, categorical: list[str] | None = None,
                      target: str = S.WEATHER_CONDITION, with_std: bool = True,
                      with_mean: bool = False) -> Pipeline:
+    """The unfitted encoder: label index, category indices and one-hot, assembly, scaling."""
     numeric = list(numeric if numeric is not None else S.NUMERIC_FEATURES)
     categorical = list(categorical or [])
     stages = [label_indexer(target)]
@@ -62,6 +66,7 @@ def encoder_pipeline(numeric: list[str] | None = None, categorical: list[str] |
 def fit_encoder(df: DataFrame, numeric: list[str] | None = None, categorical: list[str] | None = None,
                 target: str = S.WEATHER_CONDITION, with_std: bool = True,
                 with_mean: bool = False) -> PipelineModel:
+    """The encoder fitted on ``df``."""
     return encoder_pipeline(numeric, categorical, target, with_std, with_mean).fit(df)
 
 
@@ -99,6 +104,7 @@ def decode_labels(labels: list[str], indices: DataFrame, input_col: str = S.LABE
 
 def label_decoder(labels: list[str], input_col: str = "prediction",
                   output_col: str = S.PREDICTED) -> IndexToString:
+    """Prediction index -> class name with the given vocabulary."""
     return IndexToString(inputCol=input_col, outputCol=output_col, labels=labels)
 
 
@@ -116,12 +122,14 @@ def dimension_pairs(stations: DataFrame) -> DataFrame:
 
 def category_index(observations: DataFrame, stations: DataFrame,
                    columns=(S.CITY, S.COUNTRY)) -> DataFrame:
+    """Station dimension pairs indexed with vocabularies fitted on the observations."""
     indexer = category_indexer(list(columns)).fit(observations)
     out = indexer.transform(dimension_pairs(stations))
     return out.select(S.CITY, S.COUNTRY, *[F.col(f"{c}_indexed").alias(f"{c}_index") for c in columns])
 
 
 def one_hot(observations: DataFrame, stations: DataFrame, columns=(S.CITY, S.COUNTRY)) -> DataFrame:
+    """Station dimension pairs one-hot encoded with vocabularies fitted on the observations."""
     indexer, encoder = category_vocabulary(observations, list(columns))
     out = encoder.transform(indexer.transform(dimension_pairs(stations)))
     return out.select(S.CITY, S.COUNTRY,
@@ -167,6 +175,7 @@ def encoder_statistics(model: PipelineModel, df: DataFrame, numeric: list[str] |
 
 
 def label_range(spark: SparkSession, k: int) -> DataFrame:
+    """Label values 0..k-1 as a one-column DataFrame."""
     return spark.range(k).select(F.col("id").cast("double").alias(S.LABEL))
 
 

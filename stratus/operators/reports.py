@@ -27,6 +27,7 @@ KEY = ["station", "observed_at"]
 
 
 def is_valid(reports: DataFrame) -> Column:
+    """A report is valid when its reading time is set."""
     return F.col("observed_at").isNotNull()
 
 

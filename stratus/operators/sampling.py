@@ -98,6 +98,7 @@ def prepare_split(observations: DataFrame, seed: int, weights=(0.8, 0.2)) -> Dat
 
 
 def drop_identity(df: DataFrame) -> DataFrame:
+    """Remove the row-identity columns added for repeatable draws."""
     return df.drop(ROW_HASH, COPY_NO)
 
 

@@ -44,12 +44,14 @@ def feature_width(encoder: PipelineModel, df: DataFrame) -> int:
 
 
 def check_method(method: str) -> str:
+    """Reject an unknown method name before any work starts."""
     if method not in METHODS:
         raise ValueError(f"unknown method {method!r}; expected one of {', '.join(METHODS)}")
     return method
 
 
 def default_features_col(method: str) -> str:
+    """The network trains on scaled features; the other methods on the raw assembled vector."""
     return S.SCALED_FEATURES if method == MLP else S.FEATURES
 
 
@@ -101,6 +103,7 @@ def param_grid(method: str, clf, num_features: int, num_classes: int) -> list[tu
 
 
 def accuracy_evaluator() -> MulticlassClassificationEvaluator:
+    """Accuracy of the label index prediction, the tuning objective."""
     return MulticlassClassificationEvaluator(labelCol=S.LABEL, predictionCol="prediction",
                                              metricName="accuracy")
 

@@ -12,27 +12,33 @@ from stratus.sources.tables import read_stations
 
 
 def label_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each class present with its label (by falling frequency, ties alphabetical) and row count."""
     return E.label_index(observations(spark, base_dir))
 
 
 def category_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Station dimension pairs with their city and country indices (unseen or null: the extra index)."""
     return E.category_index(observations(spark, base_dir), read_stations(spark, base_dir))
 
 
 def one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Station dimension pairs with their city and country indicator vectors (last slot: unseen or null)."""
     return E.one_hot(observations(spark, base_dir), read_stations(spark, base_dir))
 
 
 def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observations with the model's feature vector in model order."""
     return E.assemble_features(observations(spark, base_dir))
 
 
 def standard_scale(spark: SparkSession, base_dir: str, with_std: bool = True,
                    with_mean: bool = False) -> DataFrame:
+    """Observations with features and their standard-scaled copy."""
     return E.standard_scale(assemble_features(spark, base_dir), with_std, with_mean)
 
 
 def encoder_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean, sample stddev, min and max of each feature slot of the default encoder."""
     obs = observations(spark, base_dir)
     return E.encoder_statistics(E.fit_encoder(obs), obs)
 

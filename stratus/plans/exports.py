@@ -22,6 +22,7 @@ def csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def csv_scan_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per header name of the UTF-8 exports: non-empty values and the narrowest type fitting all."""
     parsed = _parsed(spark, base_dir).cache()
     return L.infer_types(L.cells(L.records(parsed)), L.read_files(parsed))
 
@@ -33,6 +34,7 @@ def csv_consolidate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def csv_encoding_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per exported CSV file: detected encoding, read or rejected, and its record count."""
     return L.file_report(_parsed(spark, base_dir))
 
 
@@ -56,4 +58,5 @@ def consolidate(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 
 
 def consolidate_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All readable export records matched by header name and typed (rejects listed separately)."""
     return consolidate(spark, base_dir).table

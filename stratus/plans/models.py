@@ -148,6 +148,7 @@ def tuned_classifier(spark: SparkSession, base_dir: str, method: str = T.RANDOM_
 
 
 def evaluate(scored: DataFrame) -> DataFrame:
+    """Accuracy and macro precision, recall and F1 of scored rows (actual class vs prediction)."""
     pairs = M.pair_counts(scored, S.WEATHER_CONDITION, S.PREDICTED)
     return M.prediction_metrics(pairs)
 

@@ -57,15 +57,18 @@ def build_observations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def station_series(spark: SparkSession, base_dir: str, measure: str = S.TEMPERATURE,
                    station: str = "port_merrow") -> DataFrame:
+    """One station's column of a wide measure table as (datetime, <measure>); an unknown station is an error."""
     return obs.station_series(read_table(spark, base_dir, measure), measure, station)
 
 
 def preview(spark: SparkSession, base_dir: str, measure: str = S.TEMPERATURE,
             station: str = "port_merrow", n: int = 5) -> DataFrame:
+    """The first readings of a station series by reading time (a top-k report)."""
     return obs.preview(station_series(spark, base_dir, measure, station), n)
 
 
 def unpivot_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All six wide tables as long (measure, datetime, station, value, text) rows, nulls and NaN kept."""
     return obs.unpivot_measures(read_wide_tables(spark, base_dir))
 
 
@@ -82,10 +85,12 @@ def station_lookup(spark: SparkSession, base_dir: str, names: list[str] | None =
 
 
 def align_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and reading time, every combination of the six tables' rows (repeats multiply)."""
     return obs.align_measures(read_wide_tables(spark, base_dir))
 
 
 def attach_station(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Aligned rows with the station's City, country and coordinates; stations without attributes drop out."""
     return obs.attach_station(align_measures(spark, base_dir), read_stations(spark, base_dir))
 
 
@@ -95,6 +100,7 @@ def observation_projection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_incomplete(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Aligned rows in the eleven observation columns with every null or NaN row removed."""
     return obs.drop_incomplete(attach_station(spark, base_dir))
 
 
@@ -104,10 +110,12 @@ def drop_unclassified(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def measure_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per wide table and station: rows, null, NaN and blank cells, distinct and repeated reading times."""
     return profiling.measure_coverage(read_wide_tables(spark, base_dir))
 
 
 def duplicate_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reading times repeated within a wide table, with whether the repeated rows agree."""
     return profiling.duplicate_timestamps(read_wide_tables(spark, base_dir))
 
 
@@ -119,19 +127,23 @@ def _all_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def classify_condition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct description text with its weather class (or null)."""
     return labeling.classify_texts(_all_texts(spark, base_dir))
 
 
 def condition_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct description text with one keyword flag per weather class."""
     return labeling.flag_texts(_all_texts(spark, base_dir))
 
 
 def unmatched_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Description texts no rule matches, with their cell and station counts, for rule upkeep."""
     cells = labeling.description_cells(read_table(spark, base_dir, S.DESCRIPTION_TABLE))
     return labeling.unmatched_descriptions(cells)
 
 
 def ambiguous_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Description texts matching several classes, with the winning class and cell count."""
     cells = labeling.description_cells(read_table(spark, base_dir, S.DESCRIPTION_TABLE))
     return labeling.ambiguous_descriptions(cells)
 
@@ -139,14 +151,17 @@ def ambiguous_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- profiles and counts ----------------------------------------------------------------------
 
 def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, sample stddev, min and max of every observation column."""
     return profiling.column_profile(observations(spark, base_dir))
 
 
 def class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observations per weather class, all six classes listed."""
     return profiling.class_counts(observations(spark, base_dir))
 
 
 def balance_fractions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep fraction per non-empty class that undersamples to the smallest class."""
     return profiling.balance_fractions(class_counts(spark, base_dir))
 
 
@@ -156,33 +171,40 @@ def class_balance_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def station_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observations per station and class with per-station keep fractions."""
     return profiling.station_class_counts(observations(spark, base_dir))
 
 
 def profile_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, sample stddev, min and max of each measure within each weather class."""
     return profiling.grouped_profile(observations(spark, base_dir), S.WEATHER_CONDITION)
 
 
 def city_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, sample stddev, min and max of each measure within each station."""
     return profiling.grouped_profile(observations(spark, base_dir), S.CITY)
 
 
 def approx_measure_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate 5/25/50/75/95th percentiles of each measure per station (rank error 1e-4)."""
     return profiling.approx_quantiles(observations(spark, base_dir), S.CITY)
 
 
 # -- sampling and splits ----------------------------------------------------------------------
 
 def stratified_undersample(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Observations kept per class with its keep fraction, repeatably for a seed."""
     return sampling.stratified_undersample(observations_once(spark, base_dir), seed)
 
 
 def train_test_split(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Every observation with its repeatable 'train' or 'test' part (about 80/20)."""
     return sampling.train_test_split(observations_once(spark, base_dir), seed)
 
 
 def cv_fold_assignment(spark: SparkSession, base_dir: str, k: int = 5,
                        seed: int = DEFAULT_SEED) -> DataFrame:
+    """Every observation with a repeatable fold 0..k-1, independent of sample and split draws."""
     return sampling.assign_folds(observations_once(spark, base_dir), k, seed)
 
 
@@ -243,6 +265,7 @@ def split_sizes(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) ->
 
 
 def split_class_balance(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Rows per part and weather class of the prepared training and testing sets."""
     return sampling.split_class_balance(prepared_once(spark, base_dir, seed).split_rows())
 
 

@@ -38,6 +38,7 @@ def ingest_station_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_station_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reports without a reading time, once per report_id, with the rejection reason."""
     return R.quarantine(read_reports(spark, base_dir))
 
 
@@ -46,18 +47,22 @@ def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def superseded_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings corrected after first delivery: version count, arrival span and current report."""
     return R.superseded_readings(_clean(spark, base_dir))
 
 
 def station_report_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reports per station, share of the feed and rank."""
     return R.station_report_volume(_clean(spark, base_dir))
 
 
 def report_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station: report count, reports over an hour late, maximum and approximate percentile delays."""
     return R.report_lateness(_clean(spark, base_dir))
 
 
 def approx_distinct_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station: report count and an estimate of its distinct description texts."""
     return R.approx_distinct_descriptions(_clean(spark, base_dir))
 
 
@@ -94,12 +99,14 @@ def upsert_observations(spark: SparkSession, base_dir: str, table_path: str | No
 
 
 def latest_station_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each station's newest reading after corrections."""
     current = R.current_observations(read_reports(spark, base_dir))
     return R.latest_station_state(current).select(
         "station", "report_id", "observed_at", "received_at", *S.MEASURES, S.DESCRIPTION, S.WEATHER_CONDITION)
 
 
 def feed_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current reports of known stations as complete, classified observation rows."""
     current = R.current_observations(read_reports(spark, base_dir))
     return R.feed_observations(current, read_stations(spark, base_dir))
 
@@ -110,8 +117,10 @@ def append_to_observations(feed: DataFrame, dataset_path: str) -> None:
 
 
 def late_reports(spark: SparkSession, base_dir: str, max_delay_seconds: float = 3600.0) -> DataFrame:
+    """Clean reports received more than ``max_delay_seconds`` after their reading time."""
     return R.late_reports(_clean(spark, base_dir), max_delay_seconds)
 
 
 def condition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean reports per station, observed day and weather class."""
     return R.condition_counts(_clean(spark, base_dir))
