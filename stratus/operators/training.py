@@ -129,26 +129,36 @@ class TunedModel:
 def tune(encoder: PipelineModel, train: DataFrame, method: str, k: int = 5, seed: int = 42,
          features_col: str | None = None, parallelism: int = 4,
          collect_sub_models: bool = False) -> TunedModel:
-    """Cross-validate encoder + classifier + label decoder as one pipeline over the method's grid.
-
-    The encoder is already fitted (on all training rows) and passes through
-    the search unchanged; the best grid point is refitted on all training rows.
+    """Cross-validate the method's grid and return encoder + best classifier + decoder as one unit.
+
+    The encoder is already fitted on all training rows; the rows are encoded
+    once (with their fold) and kept, so each grid point's fit reads ready
+    feature vectors. The best grid point is refitted on all training rows and
+    wrapped with the encoder and the label decoder into one ``PipelineModel``,
+    held as the ``bestModel`` of a ``CrossValidatorModel`` with the grid's
+    mean (and spread of) fold accuracies. Fold models, when collected, are
+    the classifiers alone and read encoded rows.
     """
     check_method(method)
     labels = class_labels(encoder)
     num_features = feature_width(encoder, train)
     clf = make_classifier(method, num_features, len(labels), features_col, seed)
     grid = param_grid(method, clf, num_features, len(labels))
-    pipeline = Pipeline(stages=[encoder, clf, label_decoder(labels)])
-    # The search filters the rows once per fold; assign folds once and keep them (memory, then disk).
-    folded = assign_folds(train, k, seed, FOLD).persist()
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=[pm for _, pm in grid],
-                        evaluator=accuracy_evaluator(), foldCol=FOLD, numFolds=k, seed=seed,
-                        parallelism=parallelism, collectSubModels=collect_sub_models)
+    folded = assign_folds(train, k, seed, FOLD)
+    # Encode once and keep the rows (memory, then disk) while the search filters them per fold.
+    encoded = encoder.transform(folded).select(S.LABEL, clf.getFeaturesCol(), FOLD).persist()
+    maps = [pm for _, pm in grid]
+    cv = CrossValidator(estimator=clf, estimatorParamMaps=maps, evaluator=accuracy_evaluator(),
+                        foldCol=FOLD, numFolds=k, seed=seed, parallelism=parallelism,
+                        collectSubModels=collect_sub_models)
     try:
-        model = cv.fit(folded)
+        searched = cv.fit(encoded)
     finally:
-        folded.unpersist()
+        encoded.unpersist()
+    unit = PipelineModel(stages=[encoder, searched.bestModel, label_decoder(labels)])
+    model = CrossValidatorModel(bestModel=unit, avgMetrics=list(searched.avgMetrics),
+                                subModels=searched.subModels, stdMetrics=list(searched.stdMetrics))
+    searched._copyValues(model)
     return TunedModel(method, model, [p for p, _ in grid], labels)
 
 

@@ -124,7 +124,9 @@ def cv_fold_models(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED,
     if save_dir:
         result.model.write().option("persistSubModels", "true").overwrite().save(save_dir)
     from stratus.operators.sampling import assign_folds
-    folded = assign_folds(data.training, k, seed, T.FOLD).cache()
+    # Fold models are the classifiers alone: score them on encoded rows.
+    encoder = result.model.bestModel.stages[0]
+    folded = encoder.transform(assign_folds(data.training, k, seed, T.FOLD)).cache()
     sizes = {r[T.FOLD]: r["n"] for r in folded.groupBy(T.FOLD).count().withColumnRenamed("count", "n").collect()}
     total = sum(sizes.values())
     evaluator = T.accuracy_evaluator()
