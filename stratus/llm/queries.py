@@ -2,22 +2,42 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import exact_dedup, personal_data, quality_rules
-from stratus.sources.tables import read_table
+from stratus.llm import byte_pairs, exact_dedup, packing, personal_data, quality_rules
+from stratus.llm.storage import corpus_table
+
+
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file of the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Byte-level token ids of every document and the text they decode to, as digests."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    docs = corpus_table(spark, sf_dir, "documents").select("doc_id", byte_pairs.token_ids("text", path).alias("ids"))
+    return docs.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                       F.sha2(byte_pairs.decoded_text("ids", path), 256).alias("decoded_sha256"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document packed into training sequences of 4096 tokens."""
+    return packing.pack_documents(corpus_table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, which of its exact copies (white space aside) stays."""
-    return exact_dedup.label_copies(read_table(spark, sf_dir, "documents"))
+    return exact_dedup.label_copies(corpus_table(spark, sf_dir, "documents"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Text measures of every document and whether the base limits and the learned rules keep it."""
-    docs = read_table(spark, sf_dir, "documents")
-    rules = quality_rules.learn_rules(docs, read_table(spark, sf_dir, "labels"))
+    docs = corpus_table(spark, sf_dir, "documents")
+    rules = quality_rules.learn_rules(docs, corpus_table(spark, sf_dir, "labels"))
     judged = quality_rules.judge_documents(docs.select("doc_id", "text"), rules)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *[F.col(f"measures.{c}").alias(c) for c in counts], "base_failed", "kept")
@@ -25,7 +45,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and places of the personal data in every document."""
-    found = personal_data.find_personal_data(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    found = personal_data.find_personal_data(corpus_table(spark, sf_dir, "documents").select("doc_id", "text"))
     counts = [personal_data.count_of_kind("base_spans", k.name).alias(f"n_{k.name}") for k in personal_data.BASE_KINDS]
     base, spans = (personal_data.span_list(F.col(c)) for c in ("base_spans", "spans"))
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), spans.alias("spans"))
