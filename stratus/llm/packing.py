@@ -18,15 +18,18 @@ from __future__ import annotations
 
 import functools
 import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from stratus.llm.byte_pairs import byte_alphabet
 from stratus.llm.storage import written
 
 SEQUENCE_TOKENS = 4096
@@ -49,23 +52,43 @@ _NOT_SPACE = re.compile("[\x1c-\x1f]")
 class WordTokens(dict):
     """Ids (little-endian unsigned 32-bit) of words separated by white space.
 
-    Only for tokenizers that drop white space, so that words are independent.
+    For tokenizers that compose and lower-case characters, drop white space and
+    split words by ``SPLIT``, so that words, and the parts of a word, are independent.
+    Words and parts met before are looked up; the others go to the tokenizer's model.
     """
 
+    SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+
     def __init__(self, path: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._alphabet = {byte: char for char, byte in byte_alphabet().items()}
+        self._parts: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
+        if "<|" in word:  # may hold a special token
+            return self._encode(word)
+        # Lower-casing is by character: a capital sigma does not depend on its place in the word.
+        text = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
+        ids = b"".join([self._parts.get(p) or self._part(p) for p in self.SPLIT.findall(text)])
         if len(self) >= KNOWN_WORDS:
             self.clear()
-        ids = self._encode(word)
         if len(word) < 100:
             self[word] = ids
         return ids
 
+    def _part(self, part: str) -> bytes:
+        symbols = part if part.isascii() and part.isprintable() else "".join(map(self._alphabet.__getitem__, part.encode()))
+        ids = b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(symbols)])
+        if len(self._parts) >= 2 * KNOWN_WORDS:
+            self._parts.clear()
+        if len(part) < 100:
+            self._parts[part] = ids
+        return ids
+
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 

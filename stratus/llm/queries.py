@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import byte_pairs, exact_dedup, packing, personal_data, quality_rules
+from stratus.llm import byte_pairs, exact_dedup, main_text, near_dedup, packing, personal_data, quality_rules, repeated_spans
 from stratus.llm.storage import corpus_table
 
 
@@ -29,6 +29,25 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing.pack_documents(corpus_table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
 
 
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, the group of near-duplicates it belongs to and whether it is the one that stays."""
+    return near_dedup.link_documents(corpus_table(spark, sf_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = main_text.extract_main_text(corpus_table(spark, sf_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of every document without the 200-byte strings that occur elsewhere."""
+    docs = corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["stop"] - r["start"])
+    return repeated_spans.remove_repeats(docs).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, which of its exact copies (white space aside) stays."""
     return exact_dedup.label_copies(corpus_table(spark, sf_dir, "documents"))
