@@ -14,7 +14,7 @@ Adaptive execution splits that join where one text has very many copies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.expressions import without_space
@@ -49,8 +49,11 @@ def label_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sa
                     F.lower(F.hex("digest")).alias("text_sha256")))
 
 
-def keep_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id is labelled ``kept``, one row for each id, all columns unchanged."""
-    kept = labels.where("kept").select(F.col("doc_id").alias("_kept_id"))
-    same: Column = F.col(doc_id).eqNullSafe(F.col("_kept_id"))
-    return docs.join(kept, same, "left_semi").dropDuplicates([doc_id])
+def keep_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is labelled ``kept``, all columns unchanged.
+
+    A row repeated whole comes once. Rows without an id stay, as no label belongs to them alone.
+    """
+    kept = labels.where("kept and doc_id is not null").select("doc_id").distinct()
+    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+            .unionByName(docs.where("doc_id is null")))

@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import byte_pairs, exact_dedup, main_text, near_dedup, packing, personal_data, quality_rules, repeated_spans
+from stratus.llm import (byte_pairs, exact_dedup, language_model, main_text, near_dedup, packing, personal_data, quality_rules,
+                         repeated_spans, token_shards)
 from stratus.llm.storage import corpus_table
+from stratus.session import new_work_dir
 
 
 def tokenizer_file(name: str) -> str:
@@ -48,6 +50,17 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well the word pairs of the corpus predict every document."""
+    return language_model.score_documents(corpus_table(spark, sf_dir, "documents"))
+
+
+def training_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents as token files in a shuffled training order, written to the shared work folder; one row per sequence."""
+    return token_shards.write_shards(corpus_table(spark, sf_dir, "documents"), new_work_dir(spark, "token-files"),
+                                     tokenizer_file("byte_bpe_50k.json"))
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, which of its exact copies (white space aside) stays."""
     return exact_dedup.label_copies(corpus_table(spark, sf_dir, "documents"))
