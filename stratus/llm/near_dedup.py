@@ -6,11 +6,10 @@
    band of one and a band of the other is a table key. 2 * BANDS bands give
    BANDS ** 2 tables, so the sketch needs about the square root of the hashes
    that as many independent bands would.
-3. In every bucket the nodes are compared with a few hubs drawn at random, not
-   with each other; hubs differ from bucket to bucket. Linked nodes are joined
-   into components. Buckets that still hold several components are compared
-   again: all nodes of different components in a small bucket, new hubs in a
-   large one, until a round finds no new link.
+3. In every bucket the nodes are compared with a hub drawn at random, not with
+   each other. Linked nodes are joined into components. Buckets that still hold
+   several components are compared again: all nodes of different components in
+   a small bucket, new hubs in a large one, until a round finds no new link.
 4. A candidate pair whose sketches and sizes leave a link possible is decided on
    the full sets, so every reported link is exact.
 
@@ -39,6 +38,7 @@ HASHES = 2 * BANDS * ROWS
 PERCENT = 85
 #: Fewer equal minimum hashes than this rule a link out (a chance under one in a million at the threshold).
 AGREEING = HASHES // 2
+#: Buckets up to this size are compared pair by pair after the first round; larger ones with this many new hubs a round.
 SMALL_BUCKET = 24
 HUBS = 3
 
@@ -138,13 +138,14 @@ def components(edges: DataFrame) -> DataFrame:
 
 def _candidates(members: DataFrame, round_no: int) -> DataFrame:
     """Pairs of nodes to compare, from ``members`` (key, node, component)."""
-    order = F.xxhash64("key", "node", F.lit(round_no))
+    # The order of a round is the same in all buckets, so near-copies that share many buckets meet the same few hubs.
+    order, hubs_drawn = F.xxhash64("node", F.lit(round_no)), HUBS if round_no else 1
     drawn = F.struct(order.alias("o"), F.col("node").alias("node"), F.col("component").alias("component"))
     buckets = members.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), F.min("component").alias("c0"), F.max("component").alias("c1"),
-        *[F.min(F.when(F.pmod(order, F.lit(HUBS)) == h, drawn)).alias(f"hub{h}") for h in range(HUBS)]).where("c0 <> c1")
+        *[F.min(F.when(F.pmod(order, F.lit(hubs_drawn)) == h, drawn)).alias(f"hub{h}") for h in range(hubs_drawn)]).where("c0 <> c1")
     open_members = members.join(buckets, "key")
-    hubs = F.filter(F.array(*[f"hub{h}" for h in range(HUBS)]), lambda h: h["component"] != F.col("component"))
+    hubs = F.filter(F.array(*[f"hub{h}" for h in range(hubs_drawn)]), lambda h: h["component"] != F.col("component"))
     with_hubs = open_members.select("node", F.explode(hubs).alias("hub")).select("node", F.col("hub.node").alias("other"))
     if not round_no:
         return with_hubs
