@@ -61,7 +61,8 @@ def with_row_identity(df: DataFrame, salts: int = 64, broadcast_rows: int = 1_00
     counted = salted.groupBy(*keys, "_salt").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counted.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = (offsets.withColumn(COPY_NO, F.explode(F.sequence(
+    # Dealt out again by salt: the window has brought the salts of a row together, one small row each.
+    numbered = (offsets.repartition(salts, ROW_HASH, "_salt").withColumn(COPY_NO, F.explode(F.sequence(
         F.col("_offset").cast("long"), (F.col("_offset") + F.col("_n") - 1).cast("long"))))
         .drop("_salt", "_n", "_offset"))
     return singles.unionByName(numbered.select(*singles.columns))

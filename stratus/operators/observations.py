@@ -113,10 +113,12 @@ def align_measures(wide: dict[str, DataFrame], stations: list[str] | None = None
 def station_dimension(stations: DataFrame) -> DataFrame:
     """One attribute row per station column form.
 
-    Identical rows count once; when the rows of one form differ, the smallest by
-    (Latitude, Longitude, Country, City) is used, the same for every reading.
+    Identical rows count once; when the rows of one form differ, one without
+    nulls is preferred, then the smallest by (Latitude, Longitude, Country,
+    City), the same for every reading.
     """
-    pick = F.min(F.struct(F.col("Latitude").cast("double").alias("lat"),
+    incomplete = F.col("Latitude").isNull() | F.col("Longitude").isNull() | F.col("Country").isNull()
+    pick = F.min(F.struct(incomplete.alias("incomplete"), F.col("Latitude").cast("double").alias("lat"),
                           F.col("Longitude").cast("double").alias("lon"),
                           F.col("Country").alias("country"),
                           F.col("City").alias("city")))

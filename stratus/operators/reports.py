@@ -118,9 +118,12 @@ def approx_distinct_descriptions(clean: DataFrame, rsd: float = 0.01) -> DataFra
 
 
 def latest_station_state(current: DataFrame) -> DataFrame:
-    """Each station's current row with the largest observed_at."""
+    """Each station's row with the largest observed_at, of several versions the newest.
+
+    Takes current observations or all valid reports: the result is the same.
+    """
     cols = [c for c in current.columns if c != "station"]
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("observed_at"))
+    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct("observed_at", "received_at", "report_id"))
     return (current.groupBy("station").agg(latest.alias("_s"))
             .select("station", *[F.col(f"_s.{c}").alias(c) for c in cols]))
 

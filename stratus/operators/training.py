@@ -36,6 +36,8 @@ MLP = "mlp"
 METHODS = (RANDOM_FOREST, SOFTMAX, MLP)
 
 FOLD = "fold"
+#: Training rows that one task of a fit handles.
+ROWS_PER_TASK = 20_000
 
 
 def feature_width(encoder: PipelineModel, df: DataFrame) -> int:
@@ -102,6 +104,23 @@ def param_grid(method: str, clf, num_features: int, num_classes: int) -> list[tu
     return [(",".join(f"{k}={_fmt(v)}" for k, v in sorted(named.items())), pm) for named, pm in points]
 
 
+def distinct_fits(clf, maps: list[dict]) -> tuple[list[dict], list[int]]:
+    """The grid points that need a fit of their own, and for every point the fit it shares.
+
+    Without regularisation the elastic-net mix has no effect, so points that differ in it alone share a fit.
+    """
+    fits: dict[tuple, int] = {}
+    distinct, place = [], []
+    for point in maps:
+        key = tuple(sorted((p.name, str(v)) for p, v in point.items()
+                           if p.name != "elasticNetParam" or point.get(clf.regParam)))
+        if key not in fits:
+            fits[key] = len(distinct)
+            distinct.append(point)
+        place.append(fits[key])
+    return distinct, place
+
+
 def accuracy_evaluator() -> MulticlassClassificationEvaluator:
     """Accuracy of the label index prediction, the tuning objective."""
     return MulticlassClassificationEvaluator(labelCol=S.LABEL, predictionCol="prediction",
@@ -146,8 +165,11 @@ def tune(encoder: PipelineModel, train: DataFrame, method: str, k: int = 5, seed
     grid = param_grid(method, clf, num_features, len(labels))
     folded = assign_folds(train, k, seed, FOLD)
     # Encode once and keep the rows (memory, then disk) while the search filters them per fold.
-    encoded = encoder.transform(folded).select(S.LABEL, clf.getFeaturesCol(), FOLD).persist()
-    maps = [pm for _, pm in grid]
+    # One partition for every ROWS_PER_TASK rows: each iteration of a fit is a job, and more tasks only add waiting.
+    tasks = max(1, -(-train.count() // ROWS_PER_TASK))
+    encoded = encoder.transform(folded).select(S.LABEL, clf.getFeaturesCol(), FOLD).coalesce(tasks).persist()
+    distinct, place = distinct_fits(clf, [pm for _, pm in grid])
+    maps = distinct
     cv = CrossValidator(estimator=clf, estimatorParamMaps=maps, evaluator=accuracy_evaluator(),
                         foldCol=FOLD, numFolds=k, seed=seed, parallelism=parallelism,
                         collectSubModels=collect_sub_models)
@@ -156,8 +178,9 @@ def tune(encoder: PipelineModel, train: DataFrame, method: str, k: int = 5, seed
     finally:
         encoded.unpersist()
     unit = PipelineModel(stages=[encoder, searched.bestModel, label_decoder(labels)])
-    model = CrossValidatorModel(bestModel=unit, avgMetrics=list(searched.avgMetrics),
-                                subModels=searched.subModels, stdMetrics=list(searched.stdMetrics))
+    subs = searched.subModels and [[models[i] for i in place] for models in searched.subModels]
+    model = CrossValidatorModel(bestModel=unit, avgMetrics=[searched.avgMetrics[i] for i in place],
+                                subModels=subs, stdMetrics=[searched.stdMetrics[i] for i in place])
     searched._copyValues(model)
     return TunedModel(method, model, [p for p, _ in grid], labels)
 

@@ -40,7 +40,8 @@ ALIGNED_CTES = ",\n".join([
   JOIN weather_description_long w ON w.datetime = t.datetime AND w.station = t.station)""",
     f"""dim AS (
   SELECT form, City, Country, Latitude, Longitude FROM (
-    SELECT *, row_number() OVER (PARTITION BY form ORDER BY Latitude NULLS FIRST, Longitude NULLS FIRST,
+    SELECT *, row_number() OVER (PARTITION BY form ORDER BY Latitude IS NULL OR Longitude IS NULL OR Country IS NULL,
+      Latitude NULLS FIRST, Longitude NULLS FIRST,
                                  Country NULLS FIRST, City NULLS FIRST) AS rn
     FROM (SELECT *, {_FORM.format(x='City')} AS form FROM city_attributes))
   WHERE rn = 1)""",

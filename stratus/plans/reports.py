@@ -100,8 +100,7 @@ def upsert_observations(spark: SparkSession, base_dir: str, table_path: str | No
 
 def latest_station_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each station's newest reading after corrections."""
-    current = R.current_observations(read_reports(spark, base_dir))
-    return R.latest_station_state(current).select(
+    return R.latest_station_state(_clean(spark, base_dir)).select(
         "station", "report_id", "observed_at", "received_at", *S.MEASURES, S.DESCRIPTION, S.WEATHER_CONDITION)
 
 

@@ -66,6 +66,7 @@ def _records(text: str, delimiter: str) -> Iterator[list[str]]:
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(2**31 - 1)  # the module's own limit would stop the job at one long field
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             encoding, text = _decode(bytes(content))
@@ -118,10 +119,14 @@ def records(parsed: DataFrame, encodings=(UTF8,)) -> DataFrame:
 
 
 def cells(recs: DataFrame) -> DataFrame:
-    """One row per field: path, line_no, column_name (header text), value (text or null)."""
-    zipped = recs.select("path", "line_no", F.inline(F.arrays_zip(
-        F.col("header").alias("column_name"), F.col("fields").alias("value"))))
-    return zipped.where(F.col("column_name").isNotNull()).select("path", "line_no", "column_name", "value")
+    """One row per field of a record: path, line_no, column_name (header text), value (text or null).
+
+    A record shorter than the header gives the fields it has; a field beyond the
+    header is named by its place, ``column_<number>``.
+    """
+    fields = recs.select("path", "line_no", "header", F.posexplode("fields").alias("at", "value"))
+    beyond = F.concat(F.lit("column_"), (F.col("at") + 1).cast("string"))
+    return fields.select("path", "line_no", F.coalesce(F.get("header", F.col("at")), beyond).alias("column_name"), "value")
 
 
 def read_files(parsed: DataFrame, encodings=(UTF8,)) -> DataFrame:

@@ -132,3 +132,10 @@ class LatestLog:
         name, out = new_attempt(f"{self.path}/base")
         current.write.mode("overwrite").parquet(out)
         mark_complete(spark, f"{self.path}/base", f"{name}@{last}")
+
+
+class CountLog(LatestLog):
+    """A log of counts: the values of one key in different batches add up instead of replacing each other."""
+
+    def _reduce(self, df: DataFrame) -> DataFrame:
+        return df.groupBy(*self.key).agg(*[F.sum(c).alias(c) for c in self.order])

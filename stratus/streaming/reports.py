@@ -5,16 +5,14 @@ arrival (``received_at``) order. Every query keeps its progress in a
 checkpoint folder and resumes from it after a stop, without loss or
 duplicates:
 
-* file sinks are exactly-once through their commit log;
-* ``foreachBatch`` sinks only perform idempotent merges (newest version per
-  key), so a replayed micro-batch changes nothing.
-
-Redelivered copies share ``report_id`` and ``received_at``; de-duplication
-keys on both under a watermark on ``received_at`` (arrival time, which only
-grows in the feed), so its state is bounded by the watermark delay rather
-than by the whole history. Lateness of a reading (``observed_at`` far
-behind ``received_at``) never drops a report: no watermark is placed on
-``observed_at``.
+* every micro-batch is stored in a folder of its own, so a replayed one
+  replaces what it wrote before;
+* merges keep the newest version per key, so repeating one changes nothing.
+
+Redelivered copies share ``report_id`` and ``received_at``. A micro-batch is
+compared with the stored reports of its own arrival days, so the lookup stays
+small while nothing is ever dropped for lateness: reports may arrive in any
+order, in any file, after any delay.
 """
 
 from __future__ import annotations
@@ -29,9 +27,11 @@ from stratus import schema as S
 from stratus.functions.conditions import classify
 from stratus.operators import reports as R
 from stratus.operators.training import score
-from stratus.sources.latest_table import LatestLog, LatestTable
+from stratus.session import path_exists
+from stratus.sources.latest_table import CountLog, LatestLog, LatestTable
 
-ARRIVAL_DELAY = "1 hour"
+#: Storage partitions of the streams' tables.
+BATCH, ARRIVAL_DAY = "batch", "arrival_day"
 
 
 def report_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,40 +50,51 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def deduplicated(stream: DataFrame, arrival_delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """One row per report_id (copies arrive with equal received_at), state bounded by the watermark.
+def clean_stream(stream: DataFrame) -> DataFrame:
+    """Valid reports with their weather class; copies are removed where they are stored."""
+    return stream.where(F.col("observed_at").isNotNull()).select(
+        *S.REPORT_COLUMNS, classify(F.col(S.DESCRIPTION)).alias(S.WEATHER_CONDITION))
 
-    Watermarks need a zoned timestamp; the arrival time is cast to one only
-    for the event-time bookkeeping and the column is dropped afterwards.
-    """
-    return (stream.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-            .withWatermark("_arrival", arrival_delay)
-            .dropDuplicates(["report_id", "_arrival"])
-            .drop("_arrival"))
 
+def quarantine_stream(stream: DataFrame) -> DataFrame:
+    return stream.where(F.col("observed_at").isNull()).select(*S.REPORT_COLUMNS, F.lit(R.MISSING_OBSERVED_AT).alias("reason"))
 
-def clean_stream(stream: DataFrame) -> DataFrame:
-    valid = stream.where(F.col("observed_at").isNotNull())
-    return deduplicated(valid).select(*S.REPORT_COLUMNS,
-                                      classify(F.col(S.DESCRIPTION)).alias(S.WEATHER_CONDITION))
 
+def store_new(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Store the reports of a micro-batch that no other one has stored, and return them.
 
-def quarantine_stream(stream: DataFrame) -> DataFrame:
-    rejected = stream.where(F.col("observed_at").isNull())
-    return deduplicated(rejected).select(*S.REPORT_COLUMNS,
-                                         F.lit(R.MISSING_OBSERVED_AT).alias("reason"))
+    Rows lie below ``path`` by micro-batch and arrival day; only the days of the
+    batch are read back. Storing a batch again replaces it.
+    """
+    spark = batch.sparkSession
+    day = F.coalesce(F.to_date("received_at"), F.lit("1970-01-01").cast("date"))
+    rows = batch.dropDuplicates(["report_id"]).withColumn(ARRIVAL_DAY, day)
+    if path_exists(spark, path):
+        stored = (spark.read.schema(f"report_id long, {BATCH} long, {ARRIVAL_DAY} date").parquet(path)
+                  .where(F.col(BATCH) != batch_id).select("report_id", ARRIVAL_DAY))
+        rows = rows.join(stored, ["report_id", ARRIVAL_DAY], "left_anti").select(*rows.columns)
+    folder = f"{path}/{BATCH}={int(batch_id)}"
+    rows.write.mode("overwrite").partitionBy(ARRIVAL_DAY).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder).drop(ARRIVAL_DAY)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that a stream has stored at ``path``."""
+    return spark.read.parquet(path).drop(BATCH, ARRIVAL_DAY)
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
-    writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).queryName(_name(name)))
-    return _trigger(writer, trigger).start(path)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_new(batch, batch_id, path)
+
+    writer = df.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).queryName(_name(name))
+    return _trigger(writer, trigger).start()
 
 
 def start_station_reports(stream: DataFrame, clean_path: str, quarantine_path: str, checkpoint_dir: str,
                           trigger: dict | None = None, late_path: str | None = None,
                           max_delay_seconds: float = 3600.0) -> list[StreamingQuery]:
-    """Append clean, classified reports and quarantined ones to two tables (exactly-once file sinks).
+    """Append clean, classified reports and quarantined ones to two tables (each report once).
 
     With ``late_path``, the clean reports received more than
     ``max_delay_seconds`` after their reading time also go to a side output
@@ -130,25 +141,22 @@ def start_upsert_observations(stream: DataFrame, table: LatestTable | LatestLog,
                                trigger, "upsert_quarantine")]
 
 
-def condition_count_table(path: str) -> LatestLog:
-    """Running counts keyed by (station, day, class); a larger count is a newer value."""
-    return LatestLog(path, key=["station", "day", S.WEATHER_CONDITION], order=["n"])
+def condition_count_table(path: str) -> CountLog:
+    """Running counts keyed by (station, day, class)."""
+    return CountLog(path, key=["station", "day", S.WEATHER_CONDITION], order=["n"])
 
 
-def start_condition_counts(stream: DataFrame, table: LatestTable | LatestLog, checkpoint_dir: str,
+def start_condition_counts(stream: DataFrame, table: CountLog, checkpoint_dir: str,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Running report counts per (station, observed day, class), merged into a keyed table.
+    """Running report counts per (station, observed day, class).
 
-    The streaming aggregation emits the groups changed by each micro-batch
-    (update mode); counts only grow, so merging "largest count wins" is
-    idempotent under replay.
+    Every micro-batch adds the counts of its new reports; a replayed one replaces
+    its earlier counts. The reports counted so far are kept beside the checkpoint.
     """
-    counts = R.condition_counts(clean_stream(stream))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        _merge_batch(table, batch, batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.append(R.condition_counts(store_new(batch, batch_id, f"{checkpoint_dir}/counted")), batch_id)
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(merge)
+    writer = (clean_stream(stream).writeStream.foreachBatch(add)
               .option("checkpointLocation", f"{checkpoint_dir}/counts").queryName(_name("condition_counts")))
     return _trigger(writer, trigger).start()
 
@@ -164,5 +172,5 @@ def start_scoring(stream: DataFrame, model, stations: DataFrame, path: str, chec
                   trigger: dict | None = None) -> StreamingQuery:
     """Score each new clean report having all five measures and station coordinates."""
     scored = score(model, R.scorable(clean_stream(stream), stations))
-    out = scored.select("report_id", "station", "observed_at", S.PREDICTED, "probability")
+    out = scored.select("report_id", "station", "observed_at", "received_at", S.PREDICTED, "probability")
     return _file_sink(out, path, f"{checkpoint_dir}/scores", trigger, "scored_reports")

@@ -60,3 +60,19 @@ def test_restart_gives_batch_result(spark, tmp_path):
     for folder in ("late", "side"):
         late = {r[0] for r in spark.read.parquet(f"{work}/{folder}").select("report_id").collect()}
         assert late == {3, 4}
+
+
+def test_arrival_order_and_late_copies(spark, tmp_path):
+    """Files in the wrong order, hours apart, with copies in later files, give what one batch gives."""
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    # Made-up reports: the second file holds one received two hours before the first file's, and a copy.
+    def report(i, hour):
+        return (i, "A", D(2024, 1, 1, hour), D(2024, 1, 1, hour, 5), 1.0, 1.0, 1.0, 1.0, 1.0, "rain")
+
+    table = SR.condition_count_table(f"{work}/counts")
+    for name, rows in (("a", [report(1, 12)]), ("b", [report(2, 10), report(3, 13), report(1, 12)]), ("c", [report(2, 10)])):
+        _write(spark, rows, f"{feed}/{name}")
+        _run(spark, feed, lambda s: SR.start_station_reports(s, f"{work}/clean", f"{work}/q", f"{work}/cp")
+             + [SR.start_condition_counts(s, table, f"{work}/cp")])
+    assert sorted(r.report_id for r in SR.read_stored(spark, f"{work}/clean").collect()) == [1, 2, 3]
+    assert [r.n for r in table.read(spark).collect()] == [3]
