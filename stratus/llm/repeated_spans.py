@@ -154,15 +154,14 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = 0
 
     def flush() -> Iterator[pa.RecordBatch]:
-        distinct = [(key, record) for key, group in held.items() for record in group]
-        # A record text may occur with two shares of one anchor, or not at all elsewhere: search each text once.
-        texts = list(dict.fromkeys(r for _, r in distinct))
-        found = dict(zip(texts, repeated_windows(texts)))
+        # An anchor whose records are all equal needs no search. Two shares of one anchor may hold the same record.
+        texts = list(dict.fromkeys(record for group in held.values() if len(group) > 1 for record in group))
+        found = dict(zip(texts, repeated_windows(texts))) if texts else {}
         out: list[tuple] = []
         for (_, _, shares), group in held.items():
             reported: set[bytes] = set()
             for record, places in group.items():
-                flags = found[record] | (len(places) > 1)
+                flags = found.get(record, np.zeros(len(record) - LENGTH + 1, bool)) | (len(places) > 1)
                 runs = [(int(a), int(b) + LENGTH - 1) for a, b in _runs(flags)]
                 out += [(row, start + a, start + b, None) for row, start in places for a, b in runs]
                 if shares > 1:
