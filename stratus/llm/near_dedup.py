@@ -6,11 +6,16 @@
    band of one and a band of the other is a table key. 2 * BANDS bands give
    BANDS ** 2 tables, so the sketch needs about the square root of the hashes
    that as many independent bands would.
-3. In every bucket the nodes are compared with a hub drawn at random, not with
-   each other. Linked nodes are joined into components. Buckets that still hold
-   several components are compared again: all nodes of different components in
-   a small bucket, new hubs in a large one, until a round finds no new link.
-4. A candidate pair whose sketches and sizes leave a link possible is decided on
+3. In every bucket the nodes are first compared with one hub, not with each
+   other, and linked nodes are joined into components. Of the buckets that then
+   still hold several components, small ones are compared pair by pair.
+4. Large ones hold texts that share much, yet mostly too little to be linked.
+   Their nodes meet again under rare shingles: with shingles ordered from rare to
+   frequent, linked sets always share one among the first of each, early enough
+   for the rest to reach the threshold (prefix and positional filter). Parity
+   bitmaps, which differ in at most as many bits as the sets differ in shingles,
+   rule out most of the other pairs.
+5. A candidate pair whose sketches and sizes leave a link possible is decided on
    the full sets, so every reported link is exact.
 
 At the threshold a linked pair meets in no bucket at a chance of about 0.0003.
@@ -38,13 +43,17 @@ HASHES = 2 * BANDS * ROWS
 PERCENT = 85
 #: Fewer equal minimum hashes than this rule a link out (a chance under one in a million at the threshold).
 AGREEING = HASHES // 2
-#: Buckets up to this size are compared pair by pair after the first round; larger ones with this many new hubs a round.
+#: Buckets up to this size are compared pair by pair after the hubs; the nodes of larger ones by their rare shingles.
 SMALL_BUCKET = 24
-HUBS = 3
+#: Shingles are counted in this many slots, whatever the corpus holds. Sharing a slot costs candidates, never a link.
+SLOTS = 1 << 20
+#: Length of a parity bitmap in 64-bit numbers.
+PARITY = 8
 
 _MIX = np.random.default_rng(20).integers(1, 2**63, size=WORDS + HASHES + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SKETCHES = "doc_id long, n_shingles long, set_id binary, sketch array<int>"
 SETS = "doc_id long, shingles binary"
+MEMBERS = "key long, node long, n long, rest long, parity array<long>"
 
 
 def shingles(text: str) -> np.ndarray:
@@ -71,6 +80,12 @@ def sketch(found: np.ndarray) -> np.ndarray:
     return np.array(low, np.uint64).astype(np.uint32).view(np.int32)
 
 
+def parity(found: np.ndarray) -> np.ndarray:
+    """For every bit, whether an odd number of the set's shingles falls on it."""
+    bits = np.bincount(((found >> np.uint64(32)) % np.uint64(64 * PARITY)).astype(np.int64), minlength=64 * PARITY) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int | None, np.ndarray]]]:
     for batch in batches:
         yield [(i, shingles(t.as_py() or "")) for i, t in zip(batch.column(0).to_pylist(), batch.column(1))]
@@ -136,22 +151,99 @@ def components(edges: DataFrame) -> DataFrame:
         state = now
 
 
-def _candidates(members: DataFrame, round_no: int) -> DataFrame:
-    """Pairs of nodes to compare, from ``members`` (key, node, component)."""
-    # The order of a round is the same in all buckets, so near-copies that share many buckets meet the same few hubs.
-    order, hubs_drawn = F.xxhash64("node", F.lit(round_no)), HUBS if round_no else 1
-    drawn = F.struct(order.alias("o"), F.col("node").alias("node"), F.col("component").alias("component"))
-    buckets = members.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"), F.min("component").alias("c0"), F.max("component").alias("c1"),
-        *[F.min(F.when(F.pmod(order, F.lit(hubs_drawn)) == h, drawn)).alias(f"hub{h}") for h in range(hubs_drawn)]).where("c0 <> c1")
-    open_members = members.join(buckets, "key")
-    hubs = F.filter(F.array(*[f"hub{h}" for h in range(hubs_drawn)]), lambda h: h["component"] != F.col("component"))
-    with_hubs = open_members.select("node", F.explode(hubs).alias("hub")).select("node", F.col("hub.node").alias("other"))
-    if not round_no:
-        return with_hubs
-    small = open_members.where(F.col("n") <= SMALL_BUCKET).select("key", "node", "component")
-    other = small.select("key", F.col("node").alias("other"), F.col("component").alias("c"))
-    return with_hubs.unionByName(small.join(other, "key").where("component <> c and node < other").select("node", "other"))
+def shingle_counts(docs: DataFrame) -> np.ndarray:
+    """How many shingles of ``docs`` fall in each slot."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for rows in _texts(batches):
+            for _, found in rows:
+                np.add.at(total, (found % np.uint64(SLOTS)).astype(np.int64), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+
+    found = docs.select("doc_id", "text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rare_shingles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
+    """The rarest shingles of every document, as many as linked sets need to have one in common.
+
+    Columns: key (the shingle), node, n (set size), rest (shingles from this one to the most frequent), parity (bitmap).
+    """
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _texts(batches):
+            for node, found in rows:
+                frequency = counts[(found % np.uint64(SLOTS)).astype(np.int64)]
+                first = np.lexsort((found, frequency))[:len(found) + 1 - -(-PERCENT * len(found) // 100)]
+                at = np.flatnonzero(frequency[first] > 1)
+                yield pa.RecordBatch.from_arrays([pa.array(found[first[at]].view(np.int64)), pa.array(np.full(len(at), node, np.int64)),
+                                                  pa.array(np.full(len(at), len(found), np.int64)), pa.array(len(found) - at),
+                                                  pa.array([parity(found)] * len(at), pa.list_(pa.int64()))],
+                                                 ["key", "node", "n", "rest", "parity"])
+
+    return docs.select("doc_id", "text").mapInArrow(choose, MEMBERS)
+
+
+def _with_component(members: DataFrame, labels: DataFrame) -> DataFrame:
+    return members.join(labels, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
+
+
+def _hub_pairs(members: DataFrame) -> DataFrame:
+    """Every member of a bucket with the bucket's hub."""
+    # The order is the same in all buckets, so near-copies that share many buckets meet the same few hubs.
+    hubs = members.groupBy("key").agg(F.min_by("node", F.xxhash64("node")).alias("other"))
+    return members.join(hubs, "key").where("node <> other").select("node", "other")
+
+
+def _pairs_across(placed: DataFrame) -> DataFrame:
+    """Pairs of different components with a common key whose sets can still reach the threshold.
+
+    The members of a key's largest component are compared with the others only,
+    so a component with very many members costs no more than its neighbours.
+    """
+    sizes = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("m"))
+    largest = sizes.groupBy("key").agg(F.max_by("component", "m").alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    rows = placed.join(largest, "key").withColumn("outside", F.col("component") != F.col("main"))
+    # The smaller of two linked sets has more of itself from the first common shingle on than the larger one needs to have.
+    small = rows.where(F.col("rest") * (100 + PERCENT) >= 2 * PERCENT * F.col("n")).select("key", "node", "component", "n", "rest", "parity", "outside")
+    large = rows.select("key", "outside", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "rest", "parity")])
+    differing = F.coalesce(reduce(Column.__add__, [F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITY)]), F.lit(0))
+    both = F.col("n") + F.col("other_n")
+    reachable = ((F.least("rest", "other_rest") * (100 + PERCENT) >= PERCENT * both)
+                 & (differing * (100 + PERCENT) <= (100 - PERCENT) * both))
+    return reduce(DataFrame.unionByName, [
+        one.drop("outside").join(two.drop("outside"), "key").where("component <> other_component and n <= other_n").where(reachable)
+        .select("node", F.col("other_node").alias("other"))
+        for one, two in ((small.where("outside"), large), (small.where("not outside"), large.where("outside")))])
+
+
+def _remaining_pairs(members: DataFrame, labels: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs of different components that a bucket or, for large buckets, a rare shingle brings together."""
+    placed = _with_component(members, labels)
+    buckets = placed.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("c0"), F.max("component").alias("c1"))
+    still_open = written(placed.join(buckets.where("c0 <> c1").select("key", "size"), "key"), "open-buckets")
+    crowded = still_open.where(F.col("size") > SMALL_BUCKET).select(F.col("node").alias("doc_id")).distinct()
+    texts = written(docs.join(crowded, "doc_id", "left_semi").select("doc_id", "text").dropDuplicates(["doc_id"]), "crowded-texts")
+    rare = _with_component(rare_shingles(texts, shingle_counts(texts)), labels)
+    small = still_open.where(F.col("size") <= SMALL_BUCKET).select(
+        "*", F.col("n").alias("rest"), F.lit(None).cast("array<long>").alias("parity")).drop("size")
+    return _pairs_across(written(small.unionByName(rare), "rare-keys"))
+
+
+def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (node, other) that reach the threshold, as edges (node, root)."""
+    pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    one, two = (nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"s_{x}")) for x in "ab")
+    agreeing = reduce(Column.__add__, [(F.col("s_a")[i] == F.col("s_b")[i]).cast("int") for i in range(HASHES)])
+    close = written(pairs.join(one, "a").join(two, "b").where(
+        (100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")) & (agreeing >= AGREEING)).select("a", "b"), "pairs")
+    wanted = close.select(F.col("a").alias("doc_id")).union(close.select("b")).distinct()
+    sets = written(shingle_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "sets")
+    return written(close.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
+                   .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
+                   .where(_linked("set_a", "set_b")).select(F.col("b").alias("node"), F.col("a").alias("root")), "links")
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -164,34 +256,12 @@ def link_documents(docs: DataFrame) -> DataFrame:
     sketches = written(sketch_documents(docs), "sketches")
     nodes = written(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_id")
                     .agg(F.min("doc_id").alias("node"), F.min("n_shingles").alias("n"), F.first("sketch").alias("sketch")), "nodes")
-    keyed = nodes.select(F.explode(table_keys(F.col("sketch"))).alias("key"), "node")
-    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    keyed = nodes.select(F.explode(table_keys(F.col("sketch"))).alias("key"), "node", "n")
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("key")
     members = written(keyed.join(shared, "key"), "buckets")
-    labels, tested, round_no = None, None, 0
-    while True:
-        placed = members.withColumn("component", F.col("node")) if labels is None else members.join(
-            labels, "node", "left").select("key", "node", F.coalesce("root", "node").alias("component"))
-        pairs = _candidates(placed, round_no).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        pairs = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
-        one, two = (nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"s_{x}")) for x in "ab")
-        agreeing = reduce(Column.__add__, [(F.col("s_a")[i] == F.col("s_b")[i]).cast("int") for i in range(HASHES)])
-        close = written(pairs.join(one, "a").join(two, "b").where(
-            (100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")) & (agreeing >= AGREEING)).select("a", "b"), "pairs")
-        if close.isEmpty():
-            break
-        wanted = close.select(F.col("a").alias("doc_id")).union(close.select("b")).distinct()
-        sets = written(shingle_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "sets")
-        links = written(close.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
-                        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
-                        .where(_linked("set_a", "set_b")).select(F.col("b").alias("node"), F.col("a").alias("root")), "links")
-        tested = close if tested is None else tested.unionByName(close)
-        if links.isEmpty():
-            break
-        labels = components(links if labels is None else links.unionByName(labels))
-        round_no += 1
-    placed = nodes.select("set_id", "node")
-    if labels is not None:
-        placed = placed.join(labels, "node", "left").select("set_id", F.coalesce("root", "node").alias("node"))
+    labels = components(_links(_hub_pairs(members), nodes, docs))
+    labels = components(labels.unionByName(_links(_remaining_pairs(members, labels, docs), nodes, docs)))
+    placed = nodes.join(labels, "node", "left").select("set_id", F.coalesce("root", "node").alias("node"))
     component = F.when(F.col("n_shingles") > 0, F.col("node")).otherwise(F.col("doc_id"))
     return (sketches.select("doc_id", "n_shingles", "set_id").join(placed, "set_id", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
