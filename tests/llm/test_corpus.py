@@ -59,26 +59,45 @@ def test_exact_copies(docs, empty):
     assert exact_dedup.label_copies(empty).count() == 0
 
 
-def test_near_copies(docs, empty):
+def near_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+    """Set size and smallest linked id of every text, by comparing all pairs."""
     sets = {}
-    for i, t, *_ in documents():
-        if i is not None:
-            w = (t or "").lower().encode().split()
-            sets[i] = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
-    root = {i: i for i in sets}
-    for _ in sets:  # as often as a chain may be long
-        for i, a in sets.items():
-            for j, b in sets.items():
-                if a and 100 * len(a & b) >= 85 * len(a | b):
-                    root[i] = root[j] = min(root[i], root[j])
+    for i, t in texts.items():
+        w = (t or "").lower().encode().split()
+        sets[i] = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
+    linked = [(i, j) for i, a in sets.items() for j, b in sets.items() if i < j and a and 100 * len(a & b) >= 85 * len(a | b)]
+    root, before = {i: i for i in sets}, None
+    while root != before:
+        before = dict(root)
+        for i, j in linked:
+            root[i] = root[j] = min(root[i], root[j])
+    return {i: (len(s), root[i]) for i, s in sets.items()}
+
+
+def test_near_copies(docs, empty):
     got = near_dedup.link_documents(docs).collect()
     assert len(got) == len(documents())
-    assert {(r.doc_id, r.n_shingles, r.component_id) for r in got if r.doc_id is not None} == {
-        (i, len(s), root[i]) for i, s in sets.items()}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got if r.doc_id is not None} == near_groups(
+        {i: t for i, t, *_ in documents() if i is not None})
     assert all(r.kept for r in got if r.doc_id is None)
     assert near_dedup.link_documents(empty).count() == 0
 
 
+def test_near_copies_among_many_similar_texts(spark):
+    """Variants of one made-up text, most of them too far apart to be linked, share large buckets."""
+    rng = random.Random(5)
+    base, texts = sentence(rng, 300).split(), {}
+    for i in range(150):
+        words = list(base)
+        for at in rng.sample(range(300), rng.randint(2, 9)):
+            words[at] = sentence(rng, 1) + str(i)
+        texts[i] = " ".join(words)
+    want = near_groups(texts)
+    assert 10 < len({component for _, component in want.values()}) < 150
+    got = near_dedup.link_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
+
+
 def test_repeated_strings(docs, empty):
     data = [(i, (t or "").encode()) for i, t, *_ in documents()]
     seen = Counter(d[k:k + 200] for _, d in data for k in range(len(d) - 199))
