@@ -23,6 +23,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     prep = sub.add_parser("prepare", help="build, balance and split the observation dataset")
     prep.add_argument("tables")
     prep.add_argument("--seed", type=int, default=42)
+    prep.add_argument("--station", action="append", help="measure column of a station to use (repeatable; default: all)")
     train = sub.add_parser("train", help="tune a classifier by cross-validation and evaluate it")
     train.add_argument("tables")
     train.add_argument("--method", choices=METHODS, required=True)
@@ -40,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     if args.command == "prepare":
         from stratus.plans.preparation import prepare
-        data = prepare(spark, args.tables, args.seed)
+        data = prepare(spark, args.tables, args.seed, stations=args.station)
         data.class_summary.show()
         data.sizes.show()
         print(f"written below {data.out_dir}")

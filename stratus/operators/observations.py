@@ -171,6 +171,9 @@ def drop_unclassified(rows: DataFrame) -> DataFrame:
     return classified.where(F.col(S.WEATHER_CONDITION).isNotNull())
 
 
-def build_observations(wide: dict[str, DataFrame], stations: DataFrame) -> DataFrame:
-    """Classified, complete observation rows: align, attach the station, drop incomplete, classify."""
-    return drop_unclassified(drop_incomplete(attach_station(align_measures(wide), stations)))
+def build_observations(wide: dict[str, DataFrame], stations: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """Classified, complete observation rows of the named stations (all without ``names``).
+
+    Steps: align, attach the station, drop incomplete, classify.
+    """
+    return drop_unclassified(drop_incomplete(attach_station(align_measures(wide, names), stations)))

@@ -24,9 +24,9 @@ DEFAULT_SEED = 42
 
 # -- observations ---------------------------------------------------------------------------
 
-def observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Classified, complete observations of every station with measurements and attributes (lazy)."""
-    return obs.build_observations(read_wide_tables(spark, base_dir), read_stations(spark, base_dir))
+def observations(spark: SparkSession, base_dir: str, stations: list[str] | None = None) -> DataFrame:
+    """Classified, complete observations of the named stations, or of every station with measurements and attributes (lazy)."""
+    return obs.build_observations(read_wide_tables(spark, base_dir), read_stations(spark, base_dir), stations)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -44,10 +44,11 @@ class BuiltObservations:
 
 def build_and_write_observations(spark: SparkSession, base_dir: str,
                                  out_dir: str | None = None) -> BuiltObservations:
-    """Build the observation dataset, write it as a table and profile the written table."""
-    path = (out_dir or new_work_dir(spark, "observations")) + "/dataset"
-    written = write_table(observations(spark, base_dir), path)
-    return BuiltObservations(written, profiling.column_profile(written), path)
+    """Write the observation dataset as a table, and its column profile as the table ``dataset_profile`` beside it."""
+    folder = out_dir or new_work_dir(spark, "observations")
+    written = write_table(observations(spark, base_dir), f"{folder}/dataset")
+    profile = write_table(profiling.column_profile(written), f"{folder}/dataset_profile")
+    return BuiltObservations(written, profile, f"{folder}/dataset")
 
 
 def build_observations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -228,18 +229,20 @@ class PreparedDataset:
 
 
 def prepare(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED,
-            out_dir: str | None = None, weights=(0.8, 0.2)) -> PreparedDataset:
+            out_dir: str | None = None, weights=(0.8, 0.2), stations: list[str] | None = None) -> PreparedDataset:
     """Observations -> balanced sample -> train/test split, each written as a table.
 
+    The reports are written beside them: ``class_summary``, ``dataset_profile``,
+    ``sampled_profile`` and ``sizes``. ``stations`` names the stations to use.
+
     The full dataset is written first and every later step reads it back, so
     the wide-table joins run once. The sample and split draws are per-row
     hashes, so the written training and testing sets partition the written
     sample exactly, whatever the cluster layout.
     """
     out_dir = out_dir or new_work_dir(spark, "prepared")
-    dataset = write_table(observations(spark, base_dir), f"{out_dir}/dataset")
-    counts = profiling.class_counts(dataset)
-    summary = profiling.class_balance_summary(counts)
+    dataset = write_table(observations(spark, base_dir, stations), f"{out_dir}/dataset")
+    summary = write_table(profiling.class_balance_summary(profiling.class_counts(dataset)), f"{out_dir}/class_summary")
     split = sampling.prepare_split(dataset, seed, weights)
     sampled_with_split = write_table(split, f"{out_dir}/sampled_split")
     sampled = write_table(sampling.drop_identity(sampled_with_split).drop("split"), f"{out_dir}/sampled")
@@ -247,10 +250,11 @@ def prepare(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED,
                            f"{out_dir}/training")
     testing = write_table(sampled_with_split.where(F.col("split") == "test").drop("split"),
                           f"{out_dir}/testing")
-    sizes = sampling.split_sizes(sampled_with_split)
+    sizes = write_table(sampling.split_sizes(sampled_with_split), f"{out_dir}/sizes")
     return PreparedDataset(dataset, sampled, training.drop("_row_hash", "_copy_no"),
                            testing.drop("_row_hash", "_copy_no"), summary,
-                           profiling.column_profile(dataset), profiling.column_profile(sampled),
+                           write_table(profiling.column_profile(dataset), f"{out_dir}/dataset_profile"),
+                           write_table(profiling.column_profile(sampled), f"{out_dir}/sampled_profile"),
                            sizes, out_dir)
 
 
@@ -323,12 +327,7 @@ def prepared_once(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED)
     """
     out_dir = _once(spark, base_dir, f"prepared-{seed}", lambda d: prepare(spark, base_dir, seed, d))
     read = spark.read.parquet
-    dataset = read(f"{out_dir}/dataset")
-    sampled = read(f"{out_dir}/sampled")
-    sampled_split = read(f"{out_dir}/sampled_split")
     return PreparedDataset(
-        dataset, sampled, read(f"{out_dir}/training").drop("_row_hash", "_copy_no"),
-        read(f"{out_dir}/testing").drop("_row_hash", "_copy_no"),
-        profiling.class_balance_summary(profiling.class_counts(dataset)),
-        profiling.column_profile(dataset), profiling.column_profile(sampled),
-        sampling.split_sizes(sampled_split), out_dir)
+        read(f"{out_dir}/dataset"), read(f"{out_dir}/sampled"), read(f"{out_dir}/training").drop("_row_hash", "_copy_no"),
+        read(f"{out_dir}/testing").drop("_row_hash", "_copy_no"), read(f"{out_dir}/class_summary"),
+        read(f"{out_dir}/dataset_profile"), read(f"{out_dir}/sampled_profile"), read(f"{out_dir}/sizes"), out_dir)

@@ -41,7 +41,8 @@ def write_csv(df: DataFrame, path: str, partitions: int | None = None, options:
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              options: dict | None = None) -> DataFrame:
     """Read a headered CSV folder written here (or, with ``CSV_OPTIONS``, any); no schema: all text."""
-    reader = spark.read.options(**(options or EXACT_OPTIONS)).option("mode", "FAILFAST")
+    # A quoted text may hold line breaks, so a file is read as a whole; large datasets have many files.
+    reader = spark.read.options(**(options or EXACT_OPTIONS)).option("mode", "FAILFAST").option("multiLine", "true")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

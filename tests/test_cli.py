@@ -11,4 +11,5 @@ def test_method_is_checked_before_any_work():
 
 def test_prepare_arguments():
     args = parse_args(["prepare", "/t", "--seed", "7"])
-    assert (args.command, args.tables, args.seed) == ("prepare", "/t", 7)
+    assert (args.command, args.tables, args.seed, args.station) == ("prepare", "/t", 7, None)
+    assert parse_args(["prepare", "/t", "--station", "a", "--station", "b"]).station == ["a", "b"]
