@@ -209,7 +209,9 @@ def _pairs_across(placed: DataFrame) -> DataFrame:
     # The smaller of two linked sets has more of itself from the first common shingle on than the larger one needs to have.
     small = rows.where(F.col("rest") * (100 + PERCENT) >= 2 * PERCENT * F.col("n")).select("key", "node", "component", "n", "rest", "parity", "outside")
     large = rows.select("key", "outside", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "rest", "parity")])
-    differing = F.coalesce(reduce(Column.__add__, [F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITY)]), F.lit(0))
+    # Members of small buckets come without a bitmap.
+    differing = F.coalesce(reduce(Column.__add__, [
+        F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITY)]), F.lit(0))
     both = F.col("n") + F.col("other_n")
     reachable = ((F.least("rest", "other_rest") * (100 + PERCENT) >= PERCENT * both)
                  & (differing * (100 + PERCENT) <= (100 - PERCENT) * both))
