@@ -15,11 +15,14 @@ in parallel (``parallelism``); each fit is itself a distributed Spark job.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (LogisticRegression, MultilayerPerceptronClassifier,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel,
+                                       MultilayerPerceptronClassifier, RandomForestClassifier)
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
@@ -40,6 +43,46 @@ FOLD = "fold"
 ROWS_PER_TASK = 20_000
 
 
+class SoftmaxSearch(LogisticRegression):
+    """Logistic regression whose grid points share a fit that converged before its iteration limit.
+
+    Every limit the fit did not reach gives the same model, so each group of
+    points that differ in the limit alone fits upwards until it converges.
+    """
+
+    def fitMultiple(self, dataset: DataFrame, paramMaps: list[dict]) -> Iterator[tuple[int, LogisticRegressionModel]]:
+        limits = [point.get(self.maxIter, self.getMaxIter()) for point in paramMaps]
+        groups = [tuple(sorted((p.name, str(v)) for p, v in point.items() if p.name != "maxIter")) for point in paramMaps]
+        return _SharedFits(self, dataset, paramMaps, limits, groups)
+
+
+class _SharedFits:
+    """(index, model) of every grid point, by rising iteration limit; several threads may take from it."""
+
+    def __init__(self, estimator: LogisticRegression, dataset: DataFrame, points: list[dict], limits: list[int], groups: list[tuple]):
+        self.estimator, self.dataset, self.points, self.limits, self.groups = estimator, dataset, points, limits, groups
+        self.waiting = iter(sorted(range(len(points)), key=lambda i: limits[i]))
+        self.taking, self.fitting = Lock(), defaultdict(Lock)
+        self.converged: dict[tuple, tuple[int, LogisticRegressionModel]] = {}
+
+    def __iter__(self) -> _SharedFits:
+        return self
+
+    def __next__(self) -> tuple[int, LogisticRegressionModel]:
+        with self.taking:
+            index = next(self.waiting)
+            group = self.groups[index]
+            one_at_a_time = self.fitting[group]
+        with one_at_a_time:
+            needed, model = self.converged.get(group, (None, None))
+            if model is None or self.limits[index] < needed:
+                model = self.estimator.fit(self.dataset, self.points[index])
+                steps = len(model.summary.objectiveHistory)
+                if steps <= self.limits[index]:
+                    self.converged[group] = steps, model
+        return index, model
+
+
 def feature_width(encoder: PipelineModel, df: DataFrame) -> int:
     """Length of the assembled feature vector (encodes one row)."""
     return encoder.transform(df.limit(1)).select(S.FEATURES).first()[0].size
@@ -66,9 +109,9 @@ def make_classifier(method: str, num_features: int, num_classes: int,
         return RandomForestClassifier(featuresCol=features_col, labelCol=S.LABEL, numTrees=20, maxDepth=5,
                                       impurity="gini", maxBins=32, bootstrap=True, seed=seed)
     if method == SOFTMAX:
-        return LogisticRegression(featuresCol=features_col, labelCol=S.LABEL, family="multinomial",
-                                  regParam=0.0, elasticNetParam=0.0, maxIter=1000, tol=1e-6,
-                                  fitIntercept=True, standardization=True)
+        return SoftmaxSearch(featuresCol=features_col, labelCol=S.LABEL, family="multinomial",
+                             regParam=0.0, elasticNetParam=0.0, maxIter=1000, tol=1e-6,
+                             fitIntercept=True, standardization=True)
     return MultilayerPerceptronClassifier(featuresCol=features_col, labelCol=S.LABEL,
                                           layers=[num_features, 16, num_classes], maxIter=200,
                                           seed=seed)

@@ -1,6 +1,8 @@
 """Model invariants on the small tables: valid probabilities, decoded names, reload equality, quality."""
 
+import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.tuning import CrossValidatorModel
 
 from stratus import schema as S
@@ -38,10 +40,24 @@ def test_tuned_model_round_trip(spark, data, tmp_path):
     encoder = E.fit_encoder(data.training)
     small = T.tune(encoder, data.training, T.RANDOM_FOREST, k=3, seed=1, parallelism=4)
     assert len(small.model.avgMetrics) == 9
-    assert small.grid_rows()[small.best_index][3] is True
+    means = [row[2] for row in small.grid_rows()]
+    assert [row[3] for row in small.grid_rows()] == [i == means.index(max(means)) for i in range(9)]
     path = str(tmp_path / "m")
     small.model.write().overwrite().save(path)
     again = CrossValidatorModel.load(path)
     a = T.score(small.model.bestModel, data.testing).collect()
     b = T.score(again.bestModel, data.testing).collect()
     assert [(r[S.PREDICTED], r["probability"]) for r in a] == [(r[S.PREDICTED], r["probability"]) for r in b]
+
+
+def test_softmax_grid_shares_converged_fits(spark):
+    rows = [(float(i % 3), Vectors.dense(i % 3 + (i * 7 % 11) / 5, (i * 5 % 13) / 4)) for i in range(90)]
+    df = spark.createDataFrame(rows, [S.LABEL, S.FEATURES]).coalesce(1).cache()
+    clf = T.make_classifier(T.SOFTMAX, 2, 3)
+    points = [{clf.maxIter: n, clf.regParam: r} for n in (1000, 2, 100) for r in (0.0, 0.1)]
+    found = dict(clf.fitMultiple(df, points))
+    assert sorted(found) == list(range(len(points)))
+    assert found[0] is found[4] and found[1] is found[5] and found[0] is not found[2]
+    for i, point in enumerate(points):
+        alone = clf.fit(df, point)
+        assert np.allclose(found[i].coefficientMatrix.toArray(), alone.coefficientMatrix.toArray(), atol=1e-9)
