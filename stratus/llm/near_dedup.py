@@ -221,13 +221,22 @@ def _pairs_across(placed: DataFrame) -> DataFrame:
         for one, two in ((small.where("outside"), large), (small.where("not outside"), large.where("outside")))])
 
 
+def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with one of ``ids``.
+
+    The ids are written first, so that their size is known when the join is
+    planned: as long as they fit a broadcast, texts are not shuffled to find them.
+    """
+    return docs.join(written(ids, "chosen-ids"), "doc_id", "left_semi")
+
+
 def _remaining_pairs(members: DataFrame, labels: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs of different components that a bucket or, for large buckets, a rare shingle brings together."""
     placed = _with_component(members, labels)
     buckets = placed.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("c0"), F.max("component").alias("c1"))
     still_open = written(placed.join(buckets.where("c0 <> c1").select("key", "size"), "key"), "open-buckets")
     crowded = still_open.where(F.col("size") > SMALL_BUCKET).select(F.col("node").alias("doc_id")).distinct()
-    texts = written(docs.join(crowded, "doc_id", "left_semi").select("doc_id", "text").dropDuplicates(["doc_id"]), "crowded-texts")
+    texts = written(_chosen(docs, crowded).select("doc_id", "text").dropDuplicates(["doc_id"]), "crowded-texts")
     rare = _with_component(rare_shingles(texts, shingle_counts(texts)), labels)
     small = still_open.where(F.col("size") <= SMALL_BUCKET).select(
         "*", F.col("n").alias("rest"), F.lit(None).cast("array<long>").alias("parity")).drop("size")
@@ -242,7 +251,7 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     close = written(pairs.join(one, "a").join(two, "b").where(
         (100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")) & (agreeing >= AGREEING)).select("a", "b"), "pairs")
     wanted = close.select(F.col("a").alias("doc_id")).union(close.select("b")).distinct()
-    sets = written(shingle_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "sets")
+    sets = written(shingle_sets(_chosen(docs, wanted)).dropDuplicates(["doc_id"]), "sets")
     return written(close.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
                    .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
                    .where(_linked("set_a", "set_b")).select(F.col("b").alias("node"), F.col("a").alias("root")), "links")
