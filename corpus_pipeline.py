@@ -10,15 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import exact_dedup, near_dedup, packing, personal_data, quality_rules
+from stratus.llm import exact_dedup, near_dedup, packing, personal_data, quality_rules, toxicity
 from stratus.llm.queries import tokenizer_file
 from stratus.llm.storage import corpus_table, written
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents within the base limits that no learned quality rule rejects."""
-    rules = quality_rules.learn_rules(docs, corpus_table(spark, sf_dir, "labels"))
-    return quality_rules.judge_documents(docs, rules).where("kept").select(*docs.columns)
+    """Documents within the base limits that no learned quality rule rejects and that are not toxic."""
+    labels = corpus_table(spark, sf_dir, "labels")
+    judged = quality_rules.judge_documents(docs, quality_rules.learn_rules(docs, labels), toxicity=toxicity.learn_toxicity(docs, labels))
+    return judged.where("kept").select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.expressions import let, without_space, words
+from stratus.llm.toxicity import Toxicity
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -187,13 +188,13 @@ def verdict(rules: list[Rule], measures: str = "measures") -> Column:
     return chain.otherwise(True) if rules else F.lit(True)
 
 
-def judge_documents(docs: DataFrame, rules: list[Rule], text: str = "text") -> DataFrame:
+def judge_documents(docs: DataFrame, rules: list[Rule], text: str = "text", toxicity: Toxicity = Toxicity()) -> DataFrame:
     """``docs`` with ``measures``, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 10 words, or more than a fifth of the words in
-    repeated five-word windows. ``kept``: neither that nor rejected by a rule.
+    repeated five-word windows. ``kept``: neither that nor rejected by a rule nor toxic.
     """
     m = F.col("measures")
     failed = (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
     return (text_measures(docs, text).withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & verdict(rules)))
+            .withColumn("kept", ~F.col("base_failed") & verdict(rules) & ~toxicity.found_in(F.col(text))))

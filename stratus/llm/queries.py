@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm import (byte_pairs, exact_dedup, language_model, main_text, near_dedup, packing, personal_data, quality_rules,
-                         repeated_spans, token_shards)
+                         repeated_spans, token_shards, toxicity)
 from stratus.llm.storage import corpus_table
 from stratus.session import new_work_dir
 
@@ -67,10 +67,10 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Text measures of every document and whether the base limits and the learned rules keep it."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    rules = quality_rules.learn_rules(docs, corpus_table(spark, sf_dir, "labels"))
-    judged = quality_rules.judge_documents(docs.select("doc_id", "text"), rules)
+    """Text measures of every document and whether the base limits, the learned rules and the toxicity filter keep it."""
+    docs, labels = corpus_table(spark, sf_dir, "documents"), corpus_table(spark, sf_dir, "labels")
+    judged = quality_rules.judge_documents(docs.select("doc_id", "text"), quality_rules.learn_rules(docs, labels),
+                                           toxicity=toxicity.learn_toxicity(docs, labels))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *[F.col(f"measures.{c}").alias(c) for c in counts], "base_failed", "kept")
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from stratus.llm import (byte_pairs, exact_dedup, language_model, main_text, near_dedup, packing, personal_data, quality_rules,
-                         repeated_spans, token_shards)
+                         repeated_spans, token_shards, toxicity)
 from stratus.llm.queries import tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key long, row long"
@@ -158,6 +158,27 @@ def test_text_measures_and_rules(docs, empty):
     assert quality_rules.judge_documents(empty, rules).count() == 0
 
 
+def test_toxic_texts_are_rejected_and_others_stay(spark, docs, empty):
+    """Well-formed texts, some with insults; words and labels are made up for the test."""
+    rng = random.Random(6)
+    texts = {}
+    for i in range(600):
+        words = sentence(rng, 80).split()
+        if i % 5 == 0:
+            for at in rng.sample(range(80), 3):
+                words[at] = rng.choice(["Zounderkite,", "gobermouch", "gobermouch!", "MUMPSIMUS", "(rakefire)"])
+        texts[i] = " ".join(words)
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(300)] + [(None, 1, 1), (1, 1, None)],
+                                   "doc_id long, quality int, toxic int")
+    learned = toxicity.learn_toxicity(table, labels)
+    assert {"zounderkite", "gobermouch", "mumpsimus", "rakefire"} <= set(learned.words)
+    judged = quality_rules.judge_documents(table, quality_rules.learn_rules(table, labels), toxicity=learned)
+    unseen = {r.doc_id: r.kept for r in judged.where("doc_id >= 300").collect()}
+    assert unseen == {i: i % 5 != 0 for i in range(300, 600)}
+    assert toxicity.learn_toxicity(docs, labels.limit(0)) == toxicity.learn_toxicity(empty, labels) == toxicity.Toxicity()
+
+
 def test_encoding_round_trip(docs):
     path = tokenizer_file("byte_bpe_50k.json")
     library, small = Tokenizer.from_file(path), byte_pairs.BytePairs(path, block_chars=300)
