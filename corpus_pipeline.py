@@ -28,8 +28,8 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near-duplicates."""
-    return exact_dedup.keep_documents(docs, near_dedup.link_documents(docs))
+    """One document of every group of near-duplicates, which share 80 % of their shingles or more."""
+    return exact_dedup.keep_documents(docs, near_dedup.link_documents(docs, percent=80))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 1. Every document becomes its set of five-word shingles and a sketch of minimum
    hashes. Documents with equal sets are one node from here on.
 2. Two small collections of bands are cut from the sketch; every *pair* of a
-   band of one and a band of the other is a table key. 2 * BANDS bands give
-   BANDS ** 2 tables, so the sketch needs about the square root of the hashes
+   band of one and a band of the other is a table key. 2 * n bands give
+   n ** 2 tables, so the sketch needs about the square root of the hashes
    that as many independent bands would.
 3. In every bucket the nodes are first compared with one hub, not with each
    other, and linked nodes are joined into components. Of the buckets that then
@@ -18,13 +18,16 @@
 5. A candidate pair whose sketches and sizes leave a link possible is decided on
    the full sets, so every reported link is exact.
 
-At the threshold a linked pair meets in no bucket at a chance of about 0.0003.
+At the threshold a linked pair meets in no bucket at a chance of at most 0.0003.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import reduce
+from dataclasses import dataclass
+from functools import cache, reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -36,13 +39,11 @@ from pyspark.sql import functions as F
 from stratus.llm.storage import written
 
 WORDS = 5
-BANDS = 7          # in each of the two collections
 ROWS = 2           # minimum hashes in a band
-HASHES = 2 * BANDS * ROWS
-#: Two documents are linked if 100 * |A and B| >= PERCENT * |A or B|.
-PERCENT = 85
-#: Fewer equal minimum hashes than this rule a link out (a chance under one in a million at the threshold).
-AGREEING = HASHES // 2
+#: Linked documents at the threshold meet in no bucket with at most this chance.
+MISSED = 0.0003
+#: Linked documents at the threshold are ruled out by their sketches with at most this chance.
+RULED_OUT = 1e-6
 #: Buckets up to this size are compared pair by pair after the hubs; the nodes of larger ones by their rare shingles.
 SMALL_BUCKET = 24
 #: Shingles are counted in this many slots, whatever the corpus holds. Sharing a slot costs candidates, never a link.
@@ -50,12 +51,44 @@ SLOTS = 1 << 20
 #: Length of a parity bitmap in 64-bit numbers.
 PARITY = 8
 
-_MIX = np.random.default_rng(20).integers(1, 2**63, size=WORDS + HASHES + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+@cache
+def _multipliers(n: int) -> np.ndarray:
+    """The first ``n`` of a fixed series of odd numbers."""
+    return np.random.default_rng(20).integers(1, 2**63, size=n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+_MIX = _multipliers(WORDS)
 SKETCHES = "doc_id long, n_shingles long, set_id binary, sketch array<int>"
 SETS = "doc_id long, shingles binary"
 MEMBERS = "key long, node long, n long, rest long, parity array<long>"
 
 
+@dataclass(frozen=True)
+class Threshold:
+    """Two documents are linked if 100 * |A and B| >= percent * |A or B|; the size of the search follows from that."""
+    percent: int
+
+    @property
+    def bands(self) -> int:
+        """Bands in each of the two collections."""
+        return next(n for n in count(1) if 2 * (1 - (self.percent / 100) ** ROWS) ** n <= MISSED)
+
+    @property
+    def hashes(self) -> int:
+        return 2 * self.bands * ROWS
+
+    @property
+    def agreeing(self) -> int:
+        """Fewer equal minimum hashes than this rule a link out."""
+        n, p, below = self.hashes, self.percent / 100, 0.0
+        for k in range(n):
+            below += math.comb(n, k) * p ** k * (1 - p) ** (n - k)
+            if below > RULED_OUT:
+                return k
+        return n
+
+
 def shingles(text: str) -> np.ndarray:
     """The sorted distinct hashes of the text's five-word shingles, A-Z in lower case.
 
@@ -74,9 +107,9 @@ def shingles(text: str) -> np.ndarray:
     return np.unique(total)
 
 
-def sketch(found: np.ndarray) -> np.ndarray:
-    """The minimum of each hash function over a set, as 32-bit numbers."""
-    low = [((found ^ (found >> np.uint64(31))) * m ^ (m >> np.uint64(7))).min() >> np.uint64(32) for m in _MIX[WORDS + 1:]]
+def sketch(found: np.ndarray, hashes: int) -> np.ndarray:
+    """The minimum of each of ``hashes`` hash functions over a set, as 32-bit numbers."""
+    low = [((found ^ (found >> np.uint64(31))) * m ^ (m >> np.uint64(7))).min() >> np.uint64(32) for m in _multipliers(WORDS + 1 + hashes)[WORDS + 1:]]
     return np.array(low, np.uint64).astype(np.uint32).view(np.int32)
 
 
@@ -91,14 +124,14 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int | None,
         yield [(i, shingles(t.as_py() or "")) for i, t in zip(batch.column(0).to_pylist(), batch.column(1))]
 
 
-def sketch_documents(docs: DataFrame) -> DataFrame:
+def sketch_documents(docs: DataFrame, hashes: int) -> DataFrame:
     """doc_id, set size, digest of the set and sketch (null for an empty set) of every document."""
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _texts(batches):
             yield pa.RecordBatch.from_arrays([
                 pa.array([i for i, _ in rows], pa.int64()), pa.array([len(s) for _, s in rows], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for _, s in rows], pa.binary()),
-                pa.array([sketch(s) if len(s) else None for _, s in rows], pa.list_(pa.int32()))],
+                pa.array([sketch(s, hashes) if len(s) else None for _, s in rows], pa.list_(pa.int32()))],
                 ["doc_id", "n_shingles", "set_id", "sketch"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(make, SKETCHES)
@@ -114,26 +147,26 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(make, SETS)
 
 
-def similar(a: bytes, b: bytes) -> bool:
+def similar(a: bytes, b: bytes, percent: int) -> bool:
     """Whether two full shingle sets reach the threshold."""
     one, two = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
     common = len(np.intersect1d(one, two, assume_unique=True))
-    return 100 * common >= PERCENT * (len(one) + len(two) - common)
+    return 100 * common >= percent * (len(one) + len(two) - common)
 
 
-def _linked(set_a: str, set_b: str) -> Column:
+def _linked(set_a: str, set_b: str, percent: int) -> Column:
     @F.pandas_udf("boolean")
     def link(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([similar(x, y) for x, y in zip(a, b)], dtype=bool)
+        return pd.Series([similar(x, y, percent) for x, y in zip(a, b)], dtype=bool)
 
     return link(set_a, set_b)
 
 
-def table_keys(found: Column) -> Column:
-    """One key for every pair of a band of the first and a band of the second collection."""
-    bands = [F.xxhash64(*[found[b * ROWS + r] for r in range(ROWS)]) for b in range(2 * BANDS)]
-    return F.flatten(F.transform(F.array(*bands[:BANDS]), lambda g, i: F.transform(
-        F.array(*bands[BANDS:]), lambda h, j: F.xxhash64(i, j, g, h))))
+def table_keys(found: Column, n: int) -> Column:
+    """One key for every pair of a band of the first and a band of the second collection of ``n`` bands."""
+    bands = [F.xxhash64(*[found[b * ROWS + r] for r in range(ROWS)]) for b in range(2 * n)]
+    return F.flatten(F.transform(F.array(*bands[:n]), lambda g, i: F.transform(
+        F.array(*bands[n:]), lambda h, j: F.xxhash64(i, j, g, h))))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -167,7 +200,7 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def rare_shingles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
+def rare_shingles(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
     """The rarest shingles of every document, as many as linked sets need to have one in common.
 
     Columns: key (the shingle), node, n (set size), rest (shingles from this one to the most frequent), parity (bitmap).
@@ -176,7 +209,7 @@ def rare_shingles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
         for rows in _texts(batches):
             for node, found in rows:
                 frequency = counts[(found % np.uint64(SLOTS)).astype(np.int64)]
-                first = np.lexsort((found, frequency))[:len(found) + 1 - -(-PERCENT * len(found) // 100)]
+                first = np.lexsort((found, frequency))[:len(found) + 1 - -(-percent * len(found) // 100)]
                 at = np.flatnonzero(frequency[first] > 1)
                 yield pa.RecordBatch.from_arrays([pa.array(found[first[at]].view(np.int64)), pa.array(np.full(len(at), node, np.int64)),
                                                   pa.array(np.full(len(at), len(found), np.int64)), pa.array(len(found) - at),
@@ -197,7 +230,7 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
     return members.join(hubs, "key").where("node <> other").select("node", "other")
 
 
-def _pairs_across(placed: DataFrame) -> DataFrame:
+def _pairs_across(placed: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components with a common key whose sets can still reach the threshold.
 
     The members of a key's largest component are compared with the others only,
@@ -207,14 +240,14 @@ def _pairs_across(placed: DataFrame) -> DataFrame:
     largest = sizes.groupBy("key").agg(F.max_by("component", "m").alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
     rows = placed.join(largest, "key").withColumn("outside", F.col("component") != F.col("main"))
     # The smaller of two linked sets has more of itself from the first common shingle on than the larger one needs to have.
-    small = rows.where(F.col("rest") * (100 + PERCENT) >= 2 * PERCENT * F.col("n")).select("key", "node", "component", "n", "rest", "parity", "outside")
+    small = rows.where(F.col("rest") * (100 + percent) >= 2 * percent * F.col("n")).select("key", "node", "component", "n", "rest", "parity", "outside")
     large = rows.select("key", "outside", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "rest", "parity")])
     # Members of small buckets come without a bitmap.
     differing = F.coalesce(reduce(Column.__add__, [
         F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITY)]), F.lit(0))
     both = F.col("n") + F.col("other_n")
-    reachable = ((F.least("rest", "other_rest") * (100 + PERCENT) >= PERCENT * both)
-                 & (differing * (100 + PERCENT) <= (100 - PERCENT) * both))
+    reachable = ((F.least("rest", "other_rest") * (100 + percent) >= percent * both)
+                 & (differing * (100 + percent) <= (100 - percent) * both))
     return reduce(DataFrame.unionByName, [
         one.drop("outside").join(two.drop("outside"), "key").where("component <> other_component and n <= other_n").where(reachable)
         .select("node", F.col("other_node").alias("other"))
@@ -230,48 +263,50 @@ def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(written(ids, "chosen-ids"), "doc_id", "left_semi")
 
 
-def _remaining_pairs(members: DataFrame, labels: DataFrame, docs: DataFrame) -> DataFrame:
+def _remaining_pairs(members: DataFrame, labels: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs of different components that a bucket or, for large buckets, a rare shingle brings together."""
     placed = _with_component(members, labels)
     buckets = placed.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("c0"), F.max("component").alias("c1"))
     still_open = written(placed.join(buckets.where("c0 <> c1").select("key", "size"), "key"), "open-buckets")
     crowded = still_open.where(F.col("size") > SMALL_BUCKET).select(F.col("node").alias("doc_id")).distinct()
     texts = written(_chosen(docs, crowded).select("doc_id", "text").dropDuplicates(["doc_id"]), "crowded-texts")
-    rare = _with_component(rare_shingles(texts, shingle_counts(texts)), labels)
+    rare = _with_component(rare_shingles(texts, shingle_counts(texts), percent), labels)
     small = still_open.where(F.col("size") <= SMALL_BUCKET).select(
         "*", F.col("n").alias("rest"), F.lit(None).cast("array<long>").alias("parity")).drop("size")
-    return _pairs_across(written(small.unionByName(rare), "rare-keys"))
+    return _pairs_across(written(small.unionByName(rare), "rare-keys"), percent)
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, threshold: Threshold) -> DataFrame:
     """The pairs (node, other) that reach the threshold, as edges (node, root)."""
     pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
     one, two = (nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"s_{x}")) for x in "ab")
-    agreeing = reduce(Column.__add__, [(F.col("s_a")[i] == F.col("s_b")[i]).cast("int") for i in range(HASHES)])
+    agreeing = reduce(Column.__add__, [(F.col("s_a")[i] == F.col("s_b")[i]).cast("int") for i in range(threshold.hashes)])
     close = written(pairs.join(one, "a").join(two, "b").where(
-        (100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")) & (agreeing >= AGREEING)).select("a", "b"), "pairs")
+        (100 * F.least("n_a", "n_b") >= threshold.percent * F.greatest("n_a", "n_b")) & (agreeing >= threshold.agreeing)).select("a", "b"), "pairs")
     wanted = close.select(F.col("a").alias("doc_id")).union(close.select("b")).distinct()
     sets = written(shingle_sets(_chosen(docs, wanted)).dropDuplicates(["doc_id"]), "sets")
     return written(close.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
                    .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
-                   .where(_linked("set_a", "set_b")).select(F.col("b").alias("node"), F.col("a").alias("root")), "links")
+                   .where(_linked("set_a", "set_b", threshold.percent)).select(F.col("b").alias("node"), F.col("a").alias("root")), "links")
 
 
-def link_documents(docs: DataFrame) -> DataFrame:
+def link_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id (smallest linked id) and kept.
 
+    Documents are linked if they share at least ``percent`` of their shingles.
     Links go through other documents. A document without words (or text) is
     linked with nothing. A row without an id is kept and has no component. Rows
     that repeat an id get equal results.
     """
-    sketches = written(sketch_documents(docs), "sketches")
+    threshold = Threshold(percent)
+    sketches = written(sketch_documents(docs, threshold.hashes), "sketches")
     nodes = written(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_id")
                     .agg(F.min("doc_id").alias("node"), F.min("n_shingles").alias("n"), F.first("sketch").alias("sketch")), "nodes")
-    keyed = nodes.select(F.explode(table_keys(F.col("sketch"))).alias("key"), "node", "n")
+    keyed = nodes.select(F.explode(table_keys(F.col("sketch"), threshold.bands)).alias("key"), "node", "n")
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("key")
     members = written(keyed.join(shared, "key"), "buckets")
-    labels = components(_links(_hub_pairs(members), nodes, docs))
-    labels = components(labels.unionByName(_links(_remaining_pairs(members, labels, docs), nodes, docs)))
+    labels = components(_links(_hub_pairs(members), nodes, docs, threshold))
+    labels = components(labels.unionByName(_links(_remaining_pairs(members, labels, docs, percent), nodes, docs, threshold)))
     placed = nodes.join(labels, "node", "left").select("set_id", F.coalesce("root", "node").alias("node"))
     component = F.when(F.col("n_shingles") > 0, F.col("node")).otherwise(F.col("doc_id"))
     return (sketches.select("doc_id", "n_shingles", "set_id").join(placed, "set_id", "left")

@@ -59,13 +59,13 @@ def test_exact_copies(docs, empty):
     assert exact_dedup.label_copies(empty).count() == 0
 
 
-def near_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+def near_groups(texts: dict[int, str | None], percent: int = 85) -> dict[int, tuple[int, int]]:
     """Set size and smallest linked id of every text, by comparing all pairs."""
     sets = {}
     for i, t in texts.items():
         w = (t or "").lower().encode().split()
         sets[i] = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
-    linked = [(i, j) for i, a in sets.items() for j, b in sets.items() if i < j and a and 100 * len(a & b) >= 85 * len(a | b)]
+    linked = [(i, j) for i, a in sets.items() for j, b in sets.items() if i < j and a and 100 * len(a & b) >= percent * len(a | b)]
     root, before = {i: i for i in sets}, None
     while root != before:
         before = dict(root)
@@ -98,6 +98,23 @@ def test_near_copies_among_many_similar_texts(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
 
 
+def test_near_copies_from_a_lower_threshold(spark, small_dir):
+    """Pairs of made-up texts that share between 80 and 85 % of their shingles."""
+    rng, texts = random.Random(7), {}
+    for i in range(0, 80, 2):
+        words = sentence(rng, 204).split()
+        texts[i] = " ".join(words)
+        for at in (20, 70, 120, 170):  # 20 of 200 shingles change: 180 of 220 are shared
+            words[at] = f"other{i}"
+        texts[i + 1] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert near_groups(texts) != near_groups(texts, 80)
+    for percent in (80, 85):
+        got = near_dedup.link_documents(docs, percent).collect()
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == near_groups(texts, percent)
+    assert {r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, small_dir).collect()} == set(range(0, 80, 2))
+
+
 def test_repeated_strings(docs, empty):
     data = [(i, (t or "").encode()) for i, t, *_ in documents()]
     seen = Counter(d[k:k + 200] for _, d in data for k in range(len(d) - 199))
