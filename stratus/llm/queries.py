@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import (byte_pairs, exact_dedup, language_model, main_text, near_dedup, packing, personal_data, quality_rules,
-                         repeated_spans, token_shards, toxicity)
+from stratus.llm import (byte_pairs, exact_dedup, fill_in_middle, language_model, main_text, near_dedup, packing, personal_data,
+                         quality_rules, repeated_spans, simhash, token_alignment, token_shards, toxicity)
 from stratus.llm.storage import corpus_table
 from stratus.session import new_work_dir
 
@@ -81,3 +81,24 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = [personal_data.count_of_kind("base_spans", k.name).alias(f"n_{k.name}") for k in personal_data.BASE_KINDS]
     base, spans = (personal_data.span_list(F.col(c)) for c in ("base_spans", "spans"))
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies cover every document, and how common its token pairs are in the corpus."""
+    aligned = token_alignment.align_documents(corpus_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                              tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = token_alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def similar_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of documents with nearly the same one."""
+    return simhash.link_documents(corpus_table(spark, sf_dir, "documents"))
+
+
+def fill_in_middle_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document rearranged for learning to fill gaps, and the text that its output is restored to, as digests."""
+    outputs = fill_in_middle.rearrange_documents(corpus_table(spark, sf_dir, "documents"))
+    return fill_in_middle.restore_documents(outputs).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
