@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from stratus import schema as S
 from stratus.functions.conditions import classify
+from stratus.operators import monitoring
 from stratus.operators import reports as R
+from stratus.plans.preparation import observations_once
 from stratus.session import new_work_dir
 from stratus.sources.latest_table import LatestLog, LatestTable
 from stratus.sources.tables import read_reports, read_stations
@@ -123,3 +125,13 @@ def late_reports(spark: SparkSession, base_dir: str, max_delay_seconds: float =
 def condition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean reports per station, observed day and weather class."""
     return R.condition_counts(_clean(spark, base_dir))
+
+
+def station_measure_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each station's measures in the corrected feed against the training observations, to flag changed sensors."""
+    return monitoring.measure_drift(R.current_observations(read_reports(spark, base_dir)), observations_once(spark, base_dir))
+
+
+def station_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods in which a station sent no readings for unusually long, those that still last included."""
+    return monitoring.station_outages(read_reports(spark, base_dir))

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the report-feed jobs, used by the tests as an independent oracle."""
 
-from stratus.plans.preparation_sql import _CLASS, _FORM
+from stratus import schema as S
+from stratus.plans.preparation_sql import _CLASS, _FORM, BUILD_OBSERVATIONS_SQL
 
 _COLS = ("report_id, station, observed_at, received_at, temperature, humidity, pressure, wind_direction, "
          "wind_speed, description")
@@ -67,3 +68,32 @@ FROM clean WHERE {_DELAY} > 3600"""
 CONDITION_COUNTS_SQL = f"""WITH {CLEAN_CTE}
 SELECT station, CAST(observed_at AS DATE) AS day, weather_condition, count(*) AS n
 FROM clean GROUP BY ALL"""
+
+_MEASURE_ROWS = " UNION ALL ".join(
+    f"SELECT {station} AS station, '{m}' AS measure, CASE WHEN NOT isnan({m}) THEN {m} END AS value, {side} AS feed FROM {table}"
+    for m in S.MEASURES for table, station, side in (("feed", "station", 1), ("training", "city", 0)))
+
+STATION_MEASURE_DRIFT_SQL = f"""WITH feed AS ({UPSERT_OBSERVATIONS_SQL}), training AS ({BUILD_OBSERVATIONS_SQL}),
+readings AS ({_MEASURE_ROWS}),
+shares AS (
+  SELECT *, sum(feed) OVER upto / nullif(sum(feed) OVER everything, 0) AS f,
+    sum(1 - feed) OVER upto / nullif(sum(1 - feed) OVER everything, 0) AS t
+  FROM readings WHERE value IS NOT NULL
+  WINDOW upto AS (PARTITION BY station, measure ORDER BY value), everything AS (PARTITION BY station, measure)),
+distances AS (SELECT station, measure, max(abs(f - t)) AS distance FROM shares GROUP BY ALL),
+counts AS (
+  SELECT station, measure, count(value) FILTER (feed = 1) AS n, count(value) FILTER (feed = 0) AS m,
+    avg(value) FILTER (feed = 1) AS feed_mean, avg(value) FILTER (feed = 0) AS training_mean
+  FROM readings GROUP BY ALL)
+SELECT c.station, c.measure, n AS feed_values, m AS training_values, feed_mean, training_mean, distance,
+  distance > 1.95 * sqrt((n + m) / nullif(n * m, 0)) AS drifted
+FROM counts c LEFT JOIN distances d ON c.station IS NOT DISTINCT FROM d.station AND c.measure = d.measure"""
+
+STATION_OUTAGES_SQL = """WITH readings AS (SELECT DISTINCT station, observed_at FROM station_reports WHERE observed_at IS NOT NULL),
+gaps AS (
+  SELECT station, observed_at AS started_at, lead(observed_at) OVER (PARTITION BY station ORDER BY observed_at) AS ended_at,
+    epoch_us(max(observed_at) OVER ()) AS newest,
+    (epoch_us(max(observed_at) OVER s) - epoch_us(min(observed_at) OVER s)) / 1e6 / nullif(count(*) OVER s - 1, 0) AS usual
+  FROM readings WINDOW s AS (PARTITION BY station))
+SELECT station, started_at, ended_at, (coalesce(epoch_us(ended_at), newest) - epoch_us(started_at)) / 1e6 AS seconds
+FROM gaps WHERE (coalesce(epoch_us(ended_at), newest) - epoch_us(started_at)) / 1e6 > 5 * usual"""

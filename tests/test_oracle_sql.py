@@ -37,6 +37,8 @@ CASES = {
     "latest_station_state": (reports.latest_station_state, reports_sql.LATEST_STATION_STATE_SQL),
     "feed_observations": (reports.feed_observations, reports_sql.FEED_OBSERVATIONS_SQL),
     "late_reports": (reports.late_reports, reports_sql.LATE_REPORTS_SQL),
+    "station_measure_drift": (reports.station_measure_drift, reports_sql.STATION_MEASURE_DRIFT_SQL),
+    "station_outages": (reports.station_outages, reports_sql.STATION_OUTAGES_SQL),
     "condition_counts": (reports.condition_counts, reports_sql.CONDITION_COUNTS_SQL),
     "label_index": (encoding.label_index, encoding_sql.LABEL_INDEX_SQL),
     "decode_label": (encoding.decode_label, encoding_sql.DECODE_LABEL_SQL),
