@@ -4,6 +4,8 @@
     python -m stratus train TABLES --method random-forest|softmax-classification|mlp [--seed 42]
     python -m stratus ingest TABLES
     python -m stratus exports TABLES
+    python -m stratus consolidate FOLDER
+    python -m stratus evaluate TRAINING.csv TESTING.csv --method ... [--seed 42]
 
 Results are written below the session's ``spark.checkpoint.dir``; the
 command prints the reports (class balance, split sizes, metrics, rejects).
@@ -32,6 +34,13 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     ingest.add_argument("tables")
     exports = sub.add_parser("exports", help="consolidate the exported CSV files")
     exports.add_argument("tables")
+    consolidate = sub.add_parser("consolidate", help="consolidate a folder of exported CSV files")
+    consolidate.add_argument("folder")
+    evaluate = sub.add_parser("evaluate", help="train and test a classifier on supplied CSV files")
+    evaluate.add_argument("training")
+    evaluate.add_argument("testing")
+    evaluate.add_argument("--method", choices=METHODS, required=True)
+    evaluate.add_argument("--seed", type=int, default=42)
     return parser.parse_args(argv)
 
 
@@ -53,9 +62,14 @@ def main(argv: list[str] | None = None) -> int:
         result = ingest(spark, args.tables)
         print(f"clean reports: {result.clean.count()}, quarantined: {result.quarantined.count()}")
         print(f"current observations: {upsert_observations(spark, args.tables).count()}")
-    elif args.command == "exports":
-        from stratus.plans.exports import consolidate
-        result = consolidate(spark, args.tables)
+    elif args.command == "evaluate":
+        from stratus.plans.supplied_files import train_and_evaluate
+        run = train_and_evaluate(spark, args.training, args.testing, args.method, args.seed)
+        run.report.show(truncate=False)
+        print(f"model saved to {run.model_dir}")
+    elif args.command in ("exports", "consolidate"):
+        from stratus.plans.exports import consolidate, consolidate_folder
+        result = consolidate(spark, args.tables) if args.command == "exports" else consolidate_folder(spark, args.folder)
         print(f"records: {result.table.count()}, written below {result.path}")
         result.rejected.show(truncate=False)
     return 0

@@ -62,53 +62,54 @@ class Aligner:
 
     def __init__(self, byte_pairs: str, pieces: str):
         self._a, self._b = PlainBytePairs(byte_pairs), Pieces(pieces)
-        self._lengths, self._marked = zip(*(self._table(v.bytes_of) for v in (self._a, self._b)))
+        self._bytes = [[v.bytes_of.get(i, b"") for i in range(max(v.bytes_of) + 1)] for v in (self._a, self._b)]
+        self._lengths = [np.array([len(t) for t in tokens]) for tokens in self._bytes]
+        self._marked = [np.array([t.startswith(b" ") for t in tokens]) for tokens in self._bytes]
         self._windows: dict[tuple, tuple[str, tuple[int, ...]]] = {}
 
-    @staticmethod
-    def _table(bytes_of: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """By token id: its length in bytes, and whether it begins with a space."""
-        tokens = [bytes_of.get(i, b"") for i in range(max(bytes_of) + 1)]
-        return np.array([len(t) for t in tokens]), np.array([t.startswith(b" ") for t in tokens])
-
-    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Both tokenisations of a space and the text; none if one of them does not keep every byte."""
-        line = " " + text
-        a = np.frombuffer(self._a.encode_text(line), "<u4").astype(np.int64)
-        b = self._b.encode(text)
-        data = line.encode()
-        if any(b"".join(map(v.bytes_of.__getitem__, ids.tolist())) != data for v, ids in ((self._a, a), (self._b, b))):
-            return a[:0], b[:0]
-        return a, b
+    def _window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, tuple[int, ...]] | None:
+        """The groups of a window as text, and its links as id pairs. None if the tokens stand for different bytes."""
+        bytes_a, bytes_b = ([tokens[t] for t in ids] for tokens, ids in zip(self._bytes, (a, b)))
+        if b"".join(bytes_a) != b"".join(bytes_b):
+            return None
+        groups, links, i, j, y = [], [], 0, 0, 0
+        end_a, end_b = 0, len(bytes_b[0])
+        for x, token in enumerate(bytes_a):
+            end_a += len(token)
+            while end_b < end_a:
+                y += 1
+                end_b += len(bytes_b[y])
+            if end_b == end_a:
+                groups.append(f"{','.join(map(str, a[i:x + 1]))}|{','.join(map(str, b[j:y + 1]))}")
+                links.append(a[x] << ID_BITS | b[y])
+                i, j = x + 1, y + 1
+        return ";".join(groups), tuple(links)
 
-    def shared_ends(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of ``a`` and of ``b`` that end at the same byte, in order."""
+    def _anchors(self, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where windows end: tokens of ``a`` and ``b`` that end at the same byte, before tokens that begin with a space."""
         _, at_a, at_b = np.intersect1d(np.cumsum(self._lengths[0][a]), np.cumsum(self._lengths[1][b]), assume_unique=True, return_indices=True)
-        return at_a, at_b
-
-    def _window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, tuple[int, ...]]:
-        """The groups of a window as text, and its links as id pairs."""
-        groups, links, i, j = [], [], 0, 0
-        for x, y in zip(*(e.tolist() for e in self.shared_ends(np.array(a), np.array(b)))):
-            groups.append(f"{','.join(map(str, a[i:x + 1]))}|{','.join(map(str, b[j:y + 1]))}")
-            links.append(a[x] << ID_BITS | b[y])
-            i, j = x + 1, y + 1
-        return ";".join(groups), tuple(links)
+        cut = np.append(self._marked[0][a[at_a[:-1] + 1]] & self._marked[1][b[at_b[:-1] + 1]], True)
+        return zip((at_a[cut] + 1).tolist(), (at_b[cut] + 1).tolist())
 
     def align(self, text: str) -> tuple[int, int, str, np.ndarray]:
-        """Number of tokens in both vocabularies, the groups as text, and all links as id pairs."""
-        a, b = self.tokens(text)
-        if not len(a):
-            return 0, 0, "", a
-        at_a, at_b = self.shared_ends(a, b)
-        anchor = np.append(self._marked[0][a[at_a[:-1] + 1]] & self._marked[1][b[at_b[:-1] + 1]], True)
+        """Number of tokens in both vocabularies, the groups as text, and all links as id pairs.
+
+        Byte-level tokens always make up the text; the others are held against them window by window.
+        """
+        a = np.frombuffer(self._a.encode_text(" " + text), "<u4").astype(np.int64)
+        b = self._b.encode(text)
+        nothing = 0, 0, "", a[:0]
+        if not text or self._lengths[0][a].sum() != self._lengths[1][b].sum():
+            return nothing
         ids_a, ids_b, i, j, found = a.tolist(), b.tolist(), 0, 0, []
-        for x, y in zip((at_a[anchor] + 1).tolist(), (at_b[anchor] + 1).tolist()):
+        for x, y in self._anchors(a, b):
             key = tuple(ids_a[i:x]), tuple(ids_b[j:y])
             window = self._windows.get(key)
             if window is None:
                 window = self._window(*key)
-                if len(key[0]) <= WINDOW_TOKENS:
+                if window is None:
+                    return nothing
+                if x - i <= WINDOW_TOKENS:
                     if len(self._windows) >= KNOWN_WINDOWS:
                         self._windows.clear()
                     self._windows[key] = window

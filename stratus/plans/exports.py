@@ -45,11 +45,10 @@ class ConsolidatedExports:
     path: str
 
 
-def consolidate(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> ConsolidatedExports:
+def consolidate_files(files: DataFrame, out_dir: str) -> ConsolidatedExports:
     """Read UTF-8 and UTF-16 exports by header name, type them, write one CSV table, list rejects."""
-    out_dir = out_dir or new_work_dir(spark, "exports")
-    parsed = L.parse_files(read_landing_files(spark, base_dir))
-    parsed.write.mode("overwrite").parquet(f"{out_dir}/parsed")
+    spark = files.sparkSession
+    L.parse_files(files).write.mode("overwrite").parquet(f"{out_dir}/parsed")
     parsed = spark.read.parquet(f"{out_dir}/parsed")
     typed = L.typed_exports(L.records(parsed, (L.UTF8, L.UTF16)))
     csv_io.write_csv(typed, f"{out_dir}/consolidated_csv")
@@ -57,6 +56,16 @@ def consolidate(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     return ConsolidatedExports(typed, spark.read.parquet(f"{out_dir}/rejected"), out_dir)
 
 
+def consolidate(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> ConsolidatedExports:
+    """Consolidate the exports that the ``landing_files`` table lists."""
+    return consolidate_files(read_landing_files(spark, base_dir), out_dir or new_work_dir(spark, "exports"))
+
+
+def consolidate_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> ConsolidatedExports:
+    """Consolidate the ``.csv`` files of a folder and its subfolders."""
+    return consolidate_files(L.listed_files(spark, folder), out_dir or new_work_dir(spark, "exports"))
+
+
 def consolidate_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     """All readable export records matched by header name and typed (rejects listed separately)."""
     return consolidate(spark, base_dir).table

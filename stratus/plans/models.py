@@ -31,7 +31,7 @@ SCALING_MODES = {
 }
 
 
-def _parallelism(spark: SparkSession) -> int:
+def parallel_fits(spark: SparkSession) -> int:
     """Grid points fitted at once: fits of small folds leave cores idle between their jobs,
     so twice the default parallelism (at most 16) keeps the cluster busy."""
     return max(1, min(16, 2 * spark.sparkContext.defaultParallelism))
@@ -67,7 +67,7 @@ def tuned(spark: SparkSession, data: PreparedDataset, method: str = T.RANDOM_FOR
     """Fit the encoder on all training rows and cross-validate the method's grid."""
     T.check_method(method)
     encoder = E.fit_encoder(data.training, with_std=with_std, with_mean=with_mean)
-    return T.tune(encoder, data.training, method, k, seed, features_col, _parallelism(spark),
+    return T.tune(encoder, data.training, method, k, seed, features_col, parallel_fits(spark),
                   collect_sub_models)
 
 

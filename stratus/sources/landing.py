@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus import schema as S
@@ -40,6 +40,8 @@ REJECT_REASON = "not valid UTF-8 and not UTF-16 with a byte-order mark"
 PARSED_SCHEMA = ("path string, encoding string, records long, line_no int, "
                  "header array<string>, fields array<string>")
 
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 _BATCH = 20_000
 
 
@@ -211,3 +213,28 @@ def typed_exports(recs: DataFrame) -> DataFrame:
         else:
             cols.append(c.alias(f.name))
     return text.select("path", "line_no", *cols, "station_note")
+
+
+def listed_files(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+    """The ``.csv`` files below a folder, whole, with their paths relative to it; as a stream on request.
+
+    A stream takes files of any age: by default Spark passes over those that are a
+    week older than the newest one it has seen.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder.rstrip("/"))
+    top = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path)
+    reader = spark.readStream.schema(FILE_SCHEMA).option("maxFileAge", "36500d") if stream else spark.read
+    files = reader.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").load(folder)
+    # Spark writes a local path with one or with three slashes after "file:".
+    prefix = F.lit(len(top.toUri().getPath()) + 2)
+    plain = F.regexp_replace("path", "^[a-z0-9]+:(//[^/]*)?", "")
+    return files.withColumn("path", F.substr(plain, prefix))
+
+
+def missing_columns() -> Column:
+    """The observation columns of a typed record that are null or NaN."""
+    def missing(name: str) -> Column:
+        nan = F.isnan(name) if name in S.NUMERIC_OBSERVATION_COLUMNS else F.lit(False)
+        return F.when(F.col(name).isNull() | nan, F.lit(name))
+
+    return F.array_compact(F.array(*[missing(c) for c in S.OBSERVATION_COLUMNS]))
