@@ -10,7 +10,7 @@ mean of per-class F1.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -66,6 +66,28 @@ def prediction_metrics(pairs: DataFrame) -> DataFrame:
         F.coalesce(F.try_divide(2 * p * r, p + r), F.lit(0.0)).alias("macro_f1"))
 
 
+def metrics_by(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """``prediction_metrics`` and the number of ``rows`` for every combination of ``keys``.
+
+    ``pairs`` has the keys, actual, predicted and n, at most K x K rows for each combination.
+    """
+    n, hit = F.col("n"), F.when(F.col(ACTUAL) == F.col(PREDICTED), F.col("n")).otherwise(0)
+    zero = F.lit(0).cast("long")
+    sides = F.array(F.struct(F.col(ACTUAL).alias("c"), n.alias("support"), zero.alias("predicted_n"), hit.cast("long").alias("tp")),
+                    F.struct(F.col(PREDICTED).alias("c"), zero.alias("support"), n.alias("predicted_n"), zero.alias("tp")))
+    classes = (pairs.select(*keys, F.inline(sides)).groupBy(*keys, "c")
+               .agg(*[F.sum(x).alias(x) for x in ("support", "predicted_n", "tp")]))
+
+    def share(of: str) -> Column:
+        return F.coalesce(F.try_divide(F.col("tp"), F.col(of)), F.lit(0.0))
+
+    p, r = F.col("macro_precision"), F.col("macro_recall")
+    return (classes.groupBy(*keys)
+            .agg(F.sum("support").alias("rows"), F.try_divide(F.sum("tp"), F.sum("support")).alias("accuracy"),
+                 F.avg(share("predicted_n")).alias("macro_precision"), F.avg(share("support")).alias("macro_recall"))
+            .withColumn("macro_f1", F.coalesce(F.try_divide(2 * p * r, p + r), F.lit(0.0))))
+
+
 def confusion_matrix(pairs: DataFrame) -> DataFrame:
     """(actual, predicted, n) for every ordered pair of the class set, zeros filled.
 

@@ -83,6 +83,15 @@ class _SharedFits:
         return index, model
 
 
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out and sorted by their content, so that equal rows always train the same forest.
+
+    A forest draws its samples by partition and place.
+    """
+    key = F.xxhash64(*rows.columns)
+    return rows.repartition(max(1, -(-rows.count() // ROWS_PER_TASK)), key).sortWithinPartitions(key)
+
+
 def feature_width(encoder: PipelineModel, df: DataFrame) -> int:
     """Length of the assembled feature vector (encodes one row)."""
     return encoder.transform(df.limit(1)).select(S.FEATURES).first()[0].size

@@ -34,8 +34,9 @@ def build_session(master: str | None = None, app_name: str = "stratus",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Falls back to a folder below the session's warehouse, the other location a
-    cluster configures as shared, and registers it as the checkpoint folder.
+    Unset, a local session uses a folder below its warehouse and registers it as
+    the checkpoint folder. On a cluster that could be one machine's disk, so there
+    a missing setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -44,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = spark.sparkContext._jsc.sc().getCheckpointDir()
         if current.isDefined():
             root = current.get()
+        elif not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         else:
             root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_stratus_checkpoints"
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():

@@ -31,7 +31,11 @@ from stratus.session import path_exists
 from stratus.sources.latest_table import CountLog, LatestLog, LatestTable
 
 #: Storage partitions of the streams' tables.
-BATCH, ARRIVAL_DAY = "batch", "arrival_day"
+BATCH, ARRIVAL_MONTH = "batch", "arrival_month"
+#: Column that the rows of a month are sorted by, so that a lookup of some days skips the rest.
+ARRIVAL_DAY = "arrival_day"
+#: A micro-batch of reports from more days than this is compared with all stored ones.
+MANY_DAYS = 1_000
 
 
 def report_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -60,27 +64,39 @@ def quarantine_stream(stream: DataFrame) -> DataFrame:
     return stream.where(F.col("observed_at").isNull()).select(*S.REPORT_COLUMNS, F.lit(R.MISSING_OBSERVED_AT).alias("reason"))
 
 
+def stored_ids(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """Ids of the stored reports that arrived on the days of ``rows``, with their micro-batch and day."""
+    stored = spark.read.schema(f"report_id long, {ARRIVAL_DAY} date, {BATCH} long, {ARRIVAL_MONTH} date").parquet(path)
+    days = [r[0] for r in rows.select(ARRIVAL_DAY).distinct().limit(MANY_DAYS + 1).collect()]
+    if len(days) > MANY_DAYS:
+        return stored
+    return stored.where(F.col(ARRIVAL_DAY).isin(days) & F.col(ARRIVAL_MONTH).isin(sorted({d.replace(day=1) for d in days})))
+
+
 def store_new(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     """Store the reports of a micro-batch that no other one has stored, and return them.
 
-    Rows lie below ``path`` by micro-batch and arrival day; only the days of the
-    batch are read back. Storing a batch again replaces it.
+    Rows lie below ``path`` by micro-batch and arrival month; only the days of the
+    batch are read back, as long as they are few (``MANY_DAYS``). Storing a batch
+    again replaces it.
     """
     spark = batch.sparkSession
     day = F.coalesce(F.to_date("received_at"), F.lit("1970-01-01").cast("date"))
     rows = batch.dropDuplicates(["report_id"]).withColumn(ARRIVAL_DAY, day)
     if path_exists(spark, path):
-        stored = (spark.read.schema(f"report_id long, {BATCH} long, {ARRIVAL_DAY} date").parquet(path)
-                  .where(F.col(BATCH) != batch_id).select("report_id", ARRIVAL_DAY))
+        stored = stored_ids(spark, path, rows).where(F.col(BATCH) != batch_id).select("report_id", ARRIVAL_DAY)
         rows = rows.join(stored, ["report_id", ARRIVAL_DAY], "left_anti").select(*rows.columns)
     folder = f"{path}/{BATCH}={int(batch_id)}"
-    rows.write.mode("overwrite").partitionBy(ARRIVAL_DAY).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder).drop(ARRIVAL_DAY)
+    # One file a month unless it has very many reports.
+    rows = rows.withColumn(ARRIVAL_MONTH, F.trunc(ARRIVAL_DAY, "month"))
+    (rows.hint("rebalance", ARRIVAL_MONTH).sortWithinPartitions(ARRIVAL_MONTH, ARRIVAL_DAY)
+     .write.mode("overwrite").partitionBy(ARRIVAL_MONTH).parquet(folder))
+    return spark.read.schema(rows.schema).parquet(folder).drop(ARRIVAL_DAY, ARRIVAL_MONTH)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The rows that a stream has stored at ``path``."""
-    return spark.read.parquet(path).drop(BATCH, ARRIVAL_DAY)
+    return spark.read.parquet(path).drop(BATCH, ARRIVAL_DAY, ARRIVAL_MONTH)
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:

@@ -1,9 +1,11 @@
 """Physical-plan checks: core jobs stay JVM-side and scans read only the columns they need."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from stratus.operators import metrics as M
 from stratus.plans import preparation, reports
+from stratus.streaming import reports as streams
 
 
 def _plan(df) -> str:
@@ -33,3 +35,16 @@ def test_latest_per_key_is_partial_aggregation(spark, small_dir):
     plan = _plan(reports.latest_station_state(spark, small_dir))
     assert "Window" not in plan
     assert "partial_max_by" in plan
+
+
+def test_streams_look_up_only_the_days_of_a_batch(spark, tmp_path):
+    rows = spark.sql("""select id as report_id, timestamp_ntz'2024-01-01' + make_dt_interval(id) as received_at,
+                        timestamp_ntz'2024-01-01' as observed_at from range(5)""")
+    path = str(tmp_path / "stored")
+    assert streams.store_new(rows, 0, path).count() == 5
+    batch = rows.where("report_id in (1, 2)").withColumn(streams.ARRIVAL_DAY, F.to_date("received_at"))
+    plan = _plan(streams.stored_ids(spark, path, batch))
+    months, days = plan.split("PartitionFilters: ")[1].split("PushedFilters: ")
+    assert "arrival_month" in months and "2024-01-02" in days.split("ReadSchema")[0]
+    assert streams.stored_ids(spark, path, batch).count() == 2
+    assert streams.store_new(rows.unionByName(rows.limit(1)), 1, path).count() == 0

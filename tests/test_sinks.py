@@ -23,12 +23,13 @@ def test_csv_sink_reads_back_text(spark, small_dir):
 def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     # Made-up text values with commas, quotes, accents, padding and line breaks.
     rows = [(dt.datetime(2024, 1, 1, 0, 0, 0, 123456), 'a, "b"', " São ", 0.1, 1e-7, 1.0, 2.0, 3.0, 4.0, 5.0, ""),
-            (dt.datetime(2024, 1, 2), "c\nd\r\n e", None, -0.5, 2.5e300, None, 2.0, 3.0, 4.0, 5.0, "x")]
+            (dt.datetime(2024, 1, 2), "c\nd\r\n e", None, -0.5, 2.5e300, None, 2.0, 3.0, 4.0, 5.0, "x"),
+            (None, "\\N", "\\\\N", 1.0, 1.0, 1.0, 2.0, 3.0, 4.0, 5.0, "\\n"), (None, "\\", None, 1.0, 1.0, 1.0, 2.0, 3.0, 4.0, 5.0, "\\\\\\N")]
     df = spark.createDataFrame(rows, S.OBSERVATION_SCHEMA)
     path = str(tmp_path / "csv")
     csv_io.write_observations_csv(df, path)
     csv_io.write_observations_csv(df, path)
-    assert sorted(tuple(r) for r in csv_io.read_observations_csv(spark, path).collect()) == sorted(rows)
+    assert sorted(map(str, csv_io.read_observations_csv(spark, path).collect())) == sorted(map(str, df.collect()))
 
 
 def test_preparation_writes_its_reports(spark, small_dir, tmp_path):
