@@ -7,8 +7,10 @@
    n ** 2 tables, so the sketch needs about the square root of the hashes
    that as many independent bands would.
 3. In every bucket the nodes are first compared with one hub, not with each
-   other, and linked nodes are joined into components. Of the buckets that then
-   still hold several components, small ones are compared pair by pair.
+   other, and linked nodes are joined into components. Nodes outside a bucket's
+   largest component then meet new hubs of it, as long as that joins many of them.
+   Of the buckets that still hold several components, small ones are compared pair
+   by pair.
 4. Large ones hold texts that share much, yet mostly too little to be linked.
    Their nodes meet again under rare shingles: with shingles ordered from rare to
    frequent, linked sets always share one among the first of each, early enough
@@ -46,6 +48,10 @@ MISSED = 0.0003
 RULED_OUT = 1e-6
 #: Buckets up to this size are compared pair by pair after the hubs; the nodes of larger ones by their rare shingles.
 SMALL_BUCKET = 24
+#: Hubs of a bucket in the later passes.
+HUBS = 16
+#: New hubs are tried as long as each pass leaves at most this share of the pairs of the one before.
+WORTHWHILE = 0.7
 #: Shingles are counted in this many slots, whatever the corpus holds. Sharing a slot costs candidates, never a link.
 SLOTS = 1 << 20
 #: Length of a parity bitmap in 64-bit numbers.
@@ -230,6 +236,30 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
     return members.join(hubs, "key").where("node <> other").select("node", "other")
 
 
+def _new_hub_pairs(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """The nodes outside the largest component of each bucket, with hubs of up to ``HUBS`` other ones; new hubs at every turn."""
+    placed = _with_component(members, labels)
+    parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("m"), F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("hub"))
+    slot = F.pmod(F.xxhash64("component", F.lit(turn)), F.lit(HUBS))
+    chosen = parts.groupBy("key", slot.alias("slot")).agg(F.max(F.struct("m", "component", "hub")).alias("best"))
+    hubs = chosen.groupBy("key").agg(F.max("best").alias("main"), F.collect_list("best").alias("hubs"))
+    outside = placed.join(hubs, "key").where(F.col("component") != F.col("main.component"))
+    return (outside.select("node", "component", F.explode("hubs").alias("hub")).where(F.col("component") != F.col("hub.component"))
+            .select("node", F.col("hub.hub").alias("other")).distinct())
+
+
+def _joined_by_hubs(members: DataFrame, nodes: DataFrame, docs: DataFrame, threshold: Threshold) -> DataFrame:
+    """Components of the nodes that are linked to hubs of their buckets, or to each other through them."""
+    labels = components(_links(_hub_pairs(members), nodes, docs, threshold))
+    before = None
+    for turn in count(1):
+        pairs = written(_new_hub_pairs(members, labels, turn), "hub-pairs")
+        left = pairs.count()
+        if not left or before is not None and left > WORTHWHILE * before:
+            return labels
+        labels, before = components(labels.unionByName(_links(pairs, nodes, docs, threshold))), left
+
+
 def _pairs_across(placed: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components with a common key whose sets can still reach the threshold.
 
@@ -305,7 +335,7 @@ def link_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
     keyed = nodes.select(F.explode(table_keys(F.col("sketch"), threshold.bands)).alias("key"), "node", "n")
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("key")
     members = written(keyed.join(shared, "key"), "buckets")
-    labels = components(_links(_hub_pairs(members), nodes, docs, threshold))
+    labels = _joined_by_hubs(members, nodes, docs, threshold)
     labels = components(labels.unionByName(_links(_remaining_pairs(members, labels, docs, percent), nodes, docs, threshold)))
     placed = nodes.join(labels, "node", "left").select("set_id", F.coalesce("root", "node").alias("node"))
     component = F.when(F.col("n_shingles") > 0, F.col("node")).otherwise(F.col("doc_id"))

@@ -27,7 +27,7 @@ from stratus.llm.expressions import let
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
 
-_SPAN = "array<struct<start:int,end:int,rank:int,kind:string,score:double>>"
+_SPAN = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
 
 
 def _digits(value: Column) -> Column:
@@ -121,16 +121,16 @@ def _places(text: Column, kind: Kind, rank: int) -> Column:
                 lambda m: F.when(F.size(m) > 0, locate(m)))
     if kind.valid and not kind.checked:
         found = F.filter(found, lambda m: kind.valid(m["value"]))
-    spans = F.transform(found, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), F.lit(rank).alias("rank"),
+    spans = F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"),
                                                   F.lit(kind.name).alias("kind"), score(m).alias("score")))
     return F.coalesce(F.when(text.rlike(kind.needs), spans), F.array()).cast(_SPAN)
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with two array columns of spans ordered by start: ``base_spans`` and ``spans`` (all).
+    """``docs`` with two array columns of spans, ordered by start, then kind: ``base_spans`` and ``spans`` (all).
 
-    A span has start, end (code points, end exclusive), rank (order of its
-    kind), kind and score. A null or empty text has no spans. Equal rows get
+    A span has start, rank (order of its kind), end (code points, end exclusive),
+    kind and score. A null or empty text has no spans. Equal rows get
     equal results; rows are neither added nor dropped.
     """
     value = F.coalesce(F.col(text), F.lit(""))

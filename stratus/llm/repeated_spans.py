@@ -29,7 +29,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.storage import written
-from stratus.operators.joins import broadcast_if_small
 
 LENGTH = 200
 ANCHOR = 32
@@ -38,17 +37,17 @@ STRETCH = 1 << 22
 POSITION = np.uint64((1 << 24) - 1)
 #: Bytes of records searched at a time.
 BLOCK_BYTES = 1_500_000
+#: Windows in a record at most.
+RECORD_WINDOWS = 4_096
 #: Records with one anchor that a task is given, about.
 HOT = 2_000
-#: Documents with repeats up to this many are sent to every executor instead of moving all texts.
-BROADCAST_DOCUMENTS = 100_000
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
-def anchored(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, first window and number of windows of every record of a text, in order."""
-    keys, starts, counts = [], [], []
+def anchored(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of every record of a text, in order: anchor hash, first window, number of windows, and whether windows in it may be equal."""
+    keys, starts, counts, inside = [], [], [], []
     for base in range(0, len(data) - LENGTH + 1, STRETCH):
         part = data[base:base + STRETCH + LENGTH - 1]
         eight = np.ndarray(len(part) - 7, "<u8", part, 0, (1,)).astype(np.uint64)
@@ -65,13 +64,21 @@ def anchored(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ahead = np.minimum.accumulate(blocks, axis=1).ravel()
         behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
         at = np.minimum(behind[:windows], ahead[width - 1:width - 1 + windows]) & POSITION
-        first = np.flatnonzero(np.diff(at, prepend=~np.uint64(0)))
-        keys.append(value[at[first].astype(np.int64)])
+        moved = np.flatnonzero(np.diff(at, prepend=~np.uint64(0)))
+        found = value[at[moved].astype(np.int64)]
+        # In a text that repeats itself, the anchor moves on to an equal string: that is still the same record.
+        new = np.diff(found, prepend=~found[:1]) != 0
+        first = moved[new]
+        if np.diff(first, append=windows).max() > RECORD_WINDOWS:
+            first = np.unique(np.concatenate([first, *(np.arange(a, b, RECORD_WINDOWS) for a, b in zip(first, np.append(first[1:], windows)))]))
+        record = np.searchsorted(moved[new], first, side="right") - 1
+        keys.append(found[new][record])
+        inside.append((np.diff(np.flatnonzero(new), append=len(new)) > 1)[record])
         starts.append(first + base)
         counts.append(np.diff(first, append=windows))
     if not keys:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    return np.concatenate(keys), np.concatenate(starts), np.concatenate(counts)
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
+    return tuple(map(np.concatenate, (keys, starts, counts, inside)))
 
 
 def sorted_suffixes(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,8 +161,9 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = 0
 
     def flush() -> Iterator[pa.RecordBatch]:
-        # An anchor whose records are all equal needs no search. Two shares of one anchor may hold the same record.
-        texts = list(dict.fromkeys(record for group in held.values() if len(group) > 1 for record in group))
+        # Records that are all equal need no search; a single one may hold equal windows. Two shares of one anchor may hold the same record.
+        texts = list(dict.fromkeys(record for group in held.values()
+                                   if len(group) > 1 or len(next(iter(group.values()))) == 1 for record in group))
         found = dict(zip(texts, repeated_windows(texts))) if texts else {}
         out: list[tuple] = []
         for (_, _, shares), group in held.items():
@@ -191,7 +199,8 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            keys = anchored(text.as_py())[0].view(np.int64)
+            keys, _, _, inside = anchored(text.as_py())
+            keys = np.repeat(keys.view(np.int64), 1 + inside)  # such a record is searched even if no other has its anchor
             if len(keys):
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), row)), pa.array(keys)], ["row", "key"])
 
@@ -201,7 +210,7 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, text, listed in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
             data, shares = text.as_py(), {a["key"]: a["shares"] for a in listed.as_py()}
-            keys, starts, counts = anchored(data)
+            keys, starts, counts, _ = anchored(data)
             rows = [(k, row % shares[k], shares[k], row, s, data[s:s + n + LENGTH - 1])
                     for k, s, n in zip(keys.view(np.int64).tolist(), starts.tolist(), counts.tolist()) if k in shares]
             if rows:
@@ -211,35 +220,46 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def find_repeats(texts: DataFrame) -> DataFrame:
-    """Repeated stretches of ``texts`` (row long, text binary): row and its list of spans (start, stop), unordered."""
+    """Repeated stretches of ``texts`` (row long, text binary): row and its maximal spans (start, stop), in order."""
     anchors = written(texts.where(F.octet_length("text") >= LENGTH).mapInArrow(_anchors, "row long, key long"), "anchors")
     common = anchors.groupBy("key").agg((F.count(F.lit(1)) / HOT + 1).cast("long").alias("shares"), F.count(F.lit(1)).alias("n")).where("n > 1")
     listed = written(anchors.join(common, "key").groupBy("row").agg(F.collect_set(F.struct("key", "shares")).alias("anchors")), "listed")
-    records = texts.join(broadcast_if_small(listed, BROADCAST_DOCUMENTS), "row").select("row", "text", "anchors")
+    records = texts.join(listed, "row").select("row", "text", "anchors")  # the planner knows the size of the written list
     dealt = (records.mapInArrow(_records, "key long, share long, shares long, row long, start long, record binary")
              .repartition("key", "share").sortWithinPartitions("key", "share"))
     found = written(dealt.mapInArrow(_search, "row long, start long, stop long, digest binary"), "repeats")
     elsewhere = found.where("digest is not null").groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest")
     late = found.where("digest is not null and row is not null").join(elsewhere, "digest")
     stretches = found.where("digest is null").unionByName(late).select("row", F.struct("start", "stop").alias("span"))
-    return stretches.groupBy("row").agg(F.collect_list("span").alias("spans"))
+    lists = stretches.groupBy("row").agg(F.collect_list("span.start").alias("starts"), F.collect_list("span.stop").alias("stops"))
+    return lists.select("row", _merged("starts", "stops").alias("spans"))
+
+
+def merge_spans(starts: np.ndarray, stops: np.ndarray) -> list[dict[str, int]]:
+    """Overlapping and touching spans joined to maximal ones, in order."""
+    order = np.argsort(starts, kind="stable")
+    starts, reach = starts[order], np.maximum.accumulate(stops[order])
+    new = np.append(True, starts[1:] > reach[:-1])
+    return [{"start": a, "stop": b} for a, b in zip(starts[new].tolist(), reach[np.append(new[1:], True)].tolist())]
+
+
+def _merged(starts: str, stops: str) -> Column:
+    @F.pandas_udf("array<struct<start:long,stop:long>>")
+    def merge(one: pd.Series, two: pd.Series) -> pd.Series:
+        return pd.Series([merge_spans(a, b) for a, b in zip(one, two)], dtype=object)
+
+    return merge(starts, stops)
 
 
 def _kept(text: str, spans: str) -> Column:
-    """The bytes outside the spans, and the spans merged to maximal runs."""
-    @F.pandas_udf("kept binary, spans array<struct<start:long,stop:long>>")
-    def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
+    """The bytes outside the spans."""
+    @F.pandas_udf("binary")
+    def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
         rows = []
-        for data, listed in zip(texts, found):
-            removed: list[list[int]] = []
-            for start, stop in sorted((s["start"], s["stop"]) for s in (listed if listed is not None else ())):
-                if removed and start <= removed[-1][1]:
-                    removed[-1][1] = max(removed[-1][1], stop)
-                else:
-                    removed.append([start, stop])
-            edges = [0, *(e for pair in removed for e in pair), len(data)]
-            rows.append((b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])), [{"start": a, "stop": b} for a, b in removed]))
-        return pd.DataFrame(rows, columns=["kept", "spans"])
+        for data, removed in zip(texts, found):
+            edges = [0, *(e for s in (removed if removed is not None else ()) for e in (s["start"], s["stop"])), len(data)]
+            rows.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
+        return pd.Series(rows, dtype=object)
 
     return cut(text, spans)
 
@@ -255,8 +275,6 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     data = F.coalesce(F.col(text), F.lit("")).cast("binary")
     rows = docs.withColumn("_row", F.xxhash64(F.col(doc_id), data)).withColumn("_data", data)
     spans = written(find_repeats(rows.select(F.col("_row").alias("row"), F.col("_data").alias("text"))), "spans")
-    joined = rows.join(broadcast_if_small(spans.withColumnRenamed("row", "_row").withColumnRenamed("spans", "_spans"),
-                                          BROADCAST_DOCUMENTS), "_row", "left")
-    return (joined.withColumn("_cut", _kept("_data", "_spans"))
-            .select(*[joined[c] for c in docs.columns], F.octet_length("_data").cast("long").alias("n_bytes"),
-                    F.col("_cut.spans").alias("removed"), F.col("_cut.kept").alias("kept")))
+    joined = rows.join(spans.withColumnRenamed("row", "_row").withColumnRenamed("spans", "_spans"), "_row", "left")
+    return joined.select(*[joined[c] for c in docs.columns], F.octet_length("_data").cast("long").alias("n_bytes"),
+                         F.coalesce("_spans", F.array()).alias("removed"), _kept("_data", "_spans").alias("kept"))
