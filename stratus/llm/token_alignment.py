@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,8 @@ SPACE_MARK = "▁"
 KNOWN_WINDOWS = 300_000
 #: Longer windows are not remembered.
 WINDOW_TOKENS = 32
+#: Stands between the two lists of ids in a window's key.
+NO_ID = b"\xff\xff\xff\xff"
 #: An id pair is one number: the first tokenizer's id in the high bits.
 ID_BITS = 32
 BATCH_BYTES = 16_000_000
@@ -62,60 +63,50 @@ class Aligner:
 
     def __init__(self, byte_pairs: str, pieces: str):
         self._a, self._b = PlainBytePairs(byte_pairs), Pieces(pieces)
-        self._bytes = [[v.bytes_of.get(i, b"") for i in range(max(v.bytes_of) + 1)] for v in (self._a, self._b)]
-        self._lengths = [np.array([len(t) for t in tokens]) for tokens in self._bytes]
-        self._marked = [np.array([t.startswith(b" ") for t in tokens]) for tokens in self._bytes]
-        self._windows: dict[tuple, tuple[str, tuple[int, ...]]] = {}
-
-    def _window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, tuple[int, ...]] | None:
-        """The groups of a window as text, and its links as id pairs. None if the tokens stand for different bytes."""
-        bytes_a, bytes_b = ([tokens[t] for t in ids] for tokens, ids in zip(self._bytes, (a, b)))
-        if b"".join(bytes_a) != b"".join(bytes_b):
-            return None
-        groups, links, i, j, y = [], [], 0, 0, 0
-        end_a, end_b = 0, len(bytes_b[0])
-        for x, token in enumerate(bytes_a):
-            end_a += len(token)
-            while end_b < end_a:
-                y += 1
-                end_b += len(bytes_b[y])
-            if end_b == end_a:
-                groups.append(f"{','.join(map(str, a[i:x + 1]))}|{','.join(map(str, b[j:y + 1]))}")
-                links.append(a[x] << ID_BITS | b[y])
-                i, j = x + 1, y + 1
-        return ";".join(groups), tuple(links)
-
-    def _anchors(self, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Where windows end: tokens of ``a`` and ``b`` that end at the same byte, before tokens that begin with a space."""
-        _, at_a, at_b = np.intersect1d(np.cumsum(self._lengths[0][a]), np.cumsum(self._lengths[1][b]), assume_unique=True, return_indices=True)
-        cut = np.append(self._marked[0][a[at_a[:-1] + 1]] & self._marked[1][b[at_b[:-1] + 1]], True)
-        return zip((at_a[cut] + 1).tolist(), (at_b[cut] + 1).tolist())
+        tokens = [[v.bytes_of.get(i, b"") for i in range(max(v.bytes_of) + 1)] for v in (self._a, self._b)]
+        self._lengths = [np.array([len(t) for t in found]) for found in tokens]
+        self._marked = [np.array([t.startswith(b" ") for t in found]) for found in tokens]
+        self._names = [str(i) for i in range(max(map(len, tokens)))]
+        self._windows: dict[bytes, str] = {}
+
+    def _window(self, a: list[int], b: list[int], ends_a: list[int], ends_b: list[int]) -> str:
+        """The groups of a window as text, given where they end."""
+        names, groups, i, j = self._names, [], 0, 0
+        for x, y in zip(ends_a, ends_b):
+            groups.append(",".join([names[t] for t in a[i:x]]) + "|" + ",".join([names[t] for t in b[j:y]]))
+            i, j = x, y
+        return ";".join(groups)
 
     def align(self, text: str) -> tuple[int, int, str, np.ndarray]:
         """Number of tokens in both vocabularies, the groups as text, and all links as id pairs.
 
-        Byte-level tokens always make up the text; the others are held against them window by window.
+        Byte-level tokens always make up the text; the others are held against it.
         """
-        a = np.frombuffer(self._a.encode_text(" " + text), "<u4").astype(np.int64)
+        line = " " + text
+        a = np.frombuffer(self._a.encode_text(line), "<u4").astype(np.int64)
         b = self._b.encode(text)
-        nothing = 0, 0, "", a[:0]
-        if not text or self._lengths[0][a].sum() != self._lengths[1][b].sum():
-            return nothing
-        ids_a, ids_b, i, j, found = a.tolist(), b.tolist(), 0, 0, []
-        for x, y in self._anchors(a, b):
-            key = tuple(ids_a[i:x]), tuple(ids_b[j:y])
+        ids_a, ids_b = a.tolist(), b.tolist()
+        if not text or b"".join([self._b.bytes_of[t] for t in ids_b]) != line.encode():
+            return 0, 0, "", a[:0]
+        _, at_a, at_b = np.intersect1d(np.cumsum(self._lengths[0][a]), np.cumsum(self._lengths[1][b]), assume_unique=True, return_indices=True)
+        # Shared ends before tokens that begin with a space close a window; so does the end of the text.
+        anchors = np.append(self._marked[0][a[at_a[:-1] + 1]] & self._marked[1][b[at_b[:-1] + 1]], True)
+        ends_a, ends_b, i, j, first, found = (at_a + 1).tolist(), (at_b + 1).tolist(), 0, 0, 0, []
+        # The two tuples of ids are one key of bytes: it is compared at once, and does not burden garbage collection.
+        raw_a, raw_b = a.astype("<u4").tobytes(), b.astype("<u4").tobytes()
+        for last in np.flatnonzero(anchors).tolist():
+            x, y = ends_a[last], ends_b[last]
+            key = raw_a[4 * i:4 * x] + NO_ID + raw_b[4 * j:4 * y]
             window = self._windows.get(key)
             if window is None:
-                window = self._window(*key)
-                if window is None:
-                    return nothing
+                window = self._window(ids_a[i:x], ids_b[j:y], [e - i for e in ends_a[first:last + 1]], [e - j for e in ends_b[first:last + 1]])
                 if x - i <= WINDOW_TOKENS:
                     if len(self._windows) >= KNOWN_WINDOWS:
                         self._windows.clear()
                     self._windows[key] = window
             found.append(window)
-            i, j = x, y
-        return len(a), len(b), ";".join([g for g, _ in found]), np.fromiter(chain.from_iterable([k for _, k in found]), np.int64)
+            i, j, first = x, y, last + 1
+        return len(a), len(b), ";".join(found), a[at_a] << ID_BITS | b[at_b]
 
 
 @functools.lru_cache(maxsize=1)
