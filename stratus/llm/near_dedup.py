@@ -236,11 +236,11 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
     return members.join(hubs, "key").where("node <> other").select("node", "other")
 
 
-def _new_hub_pairs(members: DataFrame, labels: DataFrame, turn: int, common: int) -> DataFrame:
-    """The nodes outside the largest component of each bucket, with hubs of up to ``HUBS`` other ones; new hubs at every turn.
+def _new_hub_pairs(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """The nodes outside the largest component of each bucket, each with the hub of another one.
 
-    Only pairs that meet in at least ``common`` buckets; linked ones mostly meet in
-    many more, and those that do not are found at the end.
+    A bucket has up to ``HUBS`` hubs, of different components. Which of them a node
+    meets differs by bucket and turn, so it meets many and the rows do not multiply.
     """
     placed = _with_component(members, labels)
     parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("m"), F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("hub"))
@@ -248,9 +248,9 @@ def _new_hub_pairs(members: DataFrame, labels: DataFrame, turn: int, common: int
     chosen = parts.groupBy("key", slot.alias("slot")).agg(F.max(F.struct("m", "component", "hub")).alias("best"))
     hubs = chosen.groupBy("key").agg(F.max("best").alias("main"), F.collect_list("best").alias("hubs"))
     outside = placed.join(hubs, "key").where(F.col("component") != F.col("main.component"))
-    return (outside.select("node", "component", F.explode("hubs").alias("hub")).where(F.col("component") != F.col("hub.component"))
-            .groupBy("node", F.col("hub.hub").alias("other")).agg(F.count(F.lit(1)).alias("common")).where(F.col("common") >= common)
-            .select("node", "other"))
+    met = F.get("hubs", F.pmod(F.xxhash64("node", "key", F.lit(turn)), F.size("hubs")).cast("int"))
+    return (outside.select("node", "component", met.alias("hub")).where(F.col("component") != F.col("hub.component"))
+            .select("node", F.col("hub.hub").alias("other")).distinct())
 
 
 def _joined_by_hubs(members: DataFrame, nodes: DataFrame, docs: DataFrame, threshold: Threshold) -> DataFrame:
@@ -258,7 +258,7 @@ def _joined_by_hubs(members: DataFrame, nodes: DataFrame, docs: DataFrame, thres
     labels = components(_links(_hub_pairs(members), nodes, docs, threshold))
     before = None
     for turn in count(1):
-        pairs = written(_new_hub_pairs(members, labels, turn, threshold.bands ** 2 // 12), "hub-pairs")
+        pairs = written(_new_hub_pairs(members, labels, turn), "hub-pairs")
         left = pairs.count()
         if not left or before is not None and left > WORTHWHILE * before:
             return labels
