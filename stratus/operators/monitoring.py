@@ -1,6 +1,6 @@
-"""Watching the stations: sensors whose values have changed, and periods without readings.
+"""Watching the stations: sensors whose values have changed, periods without readings, and unusual temperatures.
 
-Both compare every value or reading of a station with its neighbours in sorted
+The first two compare every value or reading of a station with its neighbours in sorted
 order. A busy station is cut into ranges (``stratus.operators.ranges``), so no
 task sorts or holds one station as a whole.
 """
@@ -80,3 +80,38 @@ def station_outages(readings: DataFrame, factor: float = 5.0) -> DataFrame:
             .withColumn("until", F.coalesce("ended_at", F.lit(newest).cast("timestamp_ntz"))))
     return (gaps.withColumn("seconds", delay_seconds("until", "started_at"))
             .where(F.col("seconds") > factor * F.col("usual")).select("station", "started_at", "ended_at", "seconds"))
+
+
+def temperature_anomalies(readings: DataFrame, window: int = 7) -> DataFrame:
+    """Each station's mean temperature of a day against the same time of year in all other years.
+
+    ``normal`` is the mean over ``normal_days``: the station's days at most ``window``
+    days from the same date of another year (29 February: from 28 February where there
+    is none). Every day counts equally; without such days ``normal`` is null.
+    Readings are reduced to days first, and a date meets only its own years.
+    """
+    if not 0 <= window <= 182:
+        raise ValueError("window must be 0 to 182 days, so that the windows of two years never overlap")
+    days = (readings.where(F.col(S.TEMPERATURE).isNotNull() & ~F.isnan(S.TEMPERATURE))
+            .groupBy("station", F.to_date("observed_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.avg(S.TEMPERATURE).alias("mean")))
+    around = days.withColumn("shift", F.explode(F.sequence(F.lit(-window), F.lit(window))))
+    own = F.col("shift") == 0
+    dates = (around.groupBy("station", F.date_add("day", F.col("shift")).alias("day"))
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("mean").alias("total"),
+                  F.max(F.when(own, F.col("readings"))).alias("readings"), F.max(F.when(own, F.col("mean"))).alias(S.TEMPERATURE)))
+    date = F.date_format("day", "MM-dd")
+    # In a year without 29 February, 28 February stands for it as well.
+    stands_in = (date == "02-28") & (F.dayofmonth(F.last_day("day")) == 28)
+    named = dates.withColumn("leap", F.explode(F.when(stands_in, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
+    years = Window.partitionBy("station", F.when(F.col("leap"), F.lit("02-29")).otherwise(date)).orderBy("day")
+    others = [years.rowsBetween(Window.unboundedPreceding, -1), years.rowsBetween(1, Window.unboundedFollowing)]
+
+    def elsewhere(column: str):
+        return sum(F.coalesce(F.sum(column).over(w), F.lit(0)) for w in others)
+
+    normal = F.try_divide(F.col("_total"), F.col("normal_days"))
+    return (named.select("*", elsewhere("n").cast("long").alias("normal_days"), elsewhere("total").alias("_total"))
+            .where(F.col("readings").isNotNull() & ~F.col("leap"))
+            .select("station", "day", "readings", S.TEMPERATURE, "normal_days", normal.alias("normal"),
+                    (F.col(S.TEMPERATURE) - normal).alias("anomaly")))

@@ -202,11 +202,15 @@ def scorable_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.scorable(R.clean_reports(read_reports(spark, base_dir)), read_stations(spark, base_dir))
 
 
+def scored_reports(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Clean station reports, all their columns, with the class that the saved tuned forest predicts."""
+    model = load_tuned(spark, base_dir, T.RANDOM_FOREST, seed)
+    return T.score(model.bestModel, scorable_reports(spark, base_dir))
+
+
 def batch_score(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Clean station reports scored by the saved tuned forest (no target needed)."""
-    model = load_tuned(spark, base_dir, T.RANDOM_FOREST, seed)
-    scored = T.score(model.bestModel, scorable_reports(spark, base_dir))
-    return scored.select("report_id", "station", "observed_at", S.PREDICTED, "probability")
+    return scored_reports(spark, base_dir, seed).select("report_id", "station", "observed_at", S.PREDICTED, "probability")
 
 
 def model_save_load(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

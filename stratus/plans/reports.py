@@ -135,3 +135,8 @@ def station_measure_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 def station_outages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Periods in which a station sent no readings for unusually long, those that still last included."""
     return monitoring.station_outages(read_reports(spark, base_dir))
+
+
+def temperature_anomalies(spark: SparkSession, base_dir: str, window: int = 7) -> DataFrame:
+    """How far every station's mean temperature of a day was from normal for that time of year."""
+    return monitoring.temperature_anomalies(R.current_observations(read_reports(spark, base_dir)), window)
