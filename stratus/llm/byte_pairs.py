@@ -4,7 +4,9 @@ The encoder is a transducer: it reads a text block by block and emits tokens as
 soon as no later character can change them. That is so
 
 * before white space that follows another character, where the split pattern
-  always starts a new word; and
+  always starts a new word;
+* in a text without white space, where a letter or number meets another kind of
+  character, which starts a new word as well; and
 * inside a word longer than a block, at a token boundary more than the *merge
   list's lookahead* before the end of what has been read.
 
@@ -80,6 +82,7 @@ class BytePairs:
         pairs = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
         self.lookahead = max(sufficient_lookahead((raw(a), raw(b)) for a, b in pairs), *map(len, special), 1)
         self.block_chars = block_chars
+        self._special = tuple(special)
         self.bytes_of = {i: t for t, i in ranks.items()} | {i: t.encode() for t, i in special.items()}
         self._coder = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
@@ -93,9 +96,21 @@ class BytePairs:
             at -= 1
         return max(at, 0)
 
+    def _kind_change(self, text: str) -> int:
+        """The last place where a letter or number is followed by another kind of character; 0 if there is none.
+
+        Places inside a special token don't count, nor those too near the end to tell.
+        """
+        for at in range(len(text) - max(map(len, self._special), default=1), 0, -1):
+            before = _kind(text[at - 1])
+            if (before in ("letter", "number") and _kind(text[at]) != before and unicodedata.category(text[at]) != "Cn"
+                    and not any(s in text[max(at - len(s) + 1, 0):at + len(s) - 1] for s in self._special)):
+                return at
+        return 0
+
     def _stable(self, text: str) -> tuple[list[int], str]:
         """Tokens of ``text`` that no continuation changes, and the rest of the text."""
-        if at := self._word_start(text):
+        if at := self._word_start(text) or self._kind_change(text):
             return self._encode(text[:at]), text[at:]
         ids = self._encode(text)
         data = text.encode("utf-8", "surrogatepass")

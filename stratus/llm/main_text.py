@@ -12,7 +12,7 @@ from __future__ import annotations
 import functools
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -49,6 +49,7 @@ class PageTree(HTMLParser):
         self.mark: list[str | None] = [None]
         self.texts: list[tuple[int, list[str]]] = []  # runs of text that no block boundary interrupts, with their block
         self._open: list[tuple[str, int]] = [("html", 0)]  # open elements with their nearest block
+        self._places: dict[str, list[int]] = defaultdict(list)  # where each kind of element stands among them
         self._hidden = self._links = 0
         self._run = False
         self.feed(html)
@@ -58,15 +59,13 @@ class PageTree(HTMLParser):
         for tag, _ in self._open[to:]:
             self._hidden -= tag in HIDDEN
             self._links -= tag == "a"
+            self._places[tag].pop()
         del self._open[to:]
 
     def _last(self, tags: tuple[str, ...], scope: frozenset[str] = frozenset()) -> int:
-        for at in range(len(self._open) - 1, 0, -1):
-            if self._open[at][0] in tags:
-                return at
-            if self._open[at][0] in scope:
-                break
-        return 0
+        """The place of the innermost open element of ``tags``, 0 if there is none or one of ``scope`` is open within it."""
+        at, border = (max((self._places[t][-1] for t in kinds if self._places.get(t)), default=0) for kinds in (tags, scope))
+        return at if at > border else 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -96,6 +95,7 @@ class PageTree(HTMLParser):
                 block = len(self.parent) - 1
         self._hidden += tag in HIDDEN
         self._links += tag == "a"
+        self._places[tag].append(len(self._open))
         self._open.append((tag, block))
 
     def handle_endtag(self, tag: str) -> None:

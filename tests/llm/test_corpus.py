@@ -266,3 +266,13 @@ def test_pipeline_stages(spark, docs, empty, small_dir):
         assert stage(spark, empty, small_dir).count() == 0
     ids = [r.doc_id for r in kept.collect() if r.doc_id is not None]
     assert len(ids) == len(set(ids)) and 32 in ids and not {30, 31, 33, 34} & set(ids)
+
+
+def test_pipeline_stages_keep_columns_named_like_their_own(spark, small_dir):
+    own = ["kept", "measures", "base_failed", "spans", "base_spans", "_found"]
+    text = "Made-up contact for this test: a.b@example.com answers every question that readers of the weekly paper send in."
+    docs = spark.createDataFrame([(1, text, *own)], "doc_id long, text string, " + ", ".join(f"{c} string" for c in own))
+    for stage in (corpus_pipeline.good_documents, corpus_pipeline.without_personal_data):
+        (row,) = stage(spark, docs, small_dir).collect()
+        assert [row[c] for c in own] == own
+    assert "example.com" not in row.text
