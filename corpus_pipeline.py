@@ -18,8 +18,10 @@ from stratus.llm.storage import corpus_table, written
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents within the base limits that no learned quality rule rejects and that are not toxic."""
     labels = corpus_table(spark, sf_dir, "labels")
-    judged = quality_rules.judge_documents(docs, quality_rules.learn_rules(docs, labels), toxicity=toxicity.learn_toxicity(docs, labels))
-    return judged.where("kept").select(*docs.columns)
+    # The row travels whole, as the verdict's column names may occur in it too.
+    judged = quality_rules.judge_documents(docs.select(F.struct("*").alias("_document"), "text"), quality_rules.learn_rules(docs, labels),
+                                           toxicity=toxicity.learn_toxicity(docs, labels))
+    return judged.where("kept").select("_document.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +36,10 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    found = personal_data.find_personal_data(docs.select("*", F.col("text").alias("_found")), "_found")
-    clean = found.withColumn("text", personal_data.redact(F.col("text"), F.col("spans")))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    found = personal_data.find_personal_data(docs.select(F.struct("*").alias("_document"), "text"))
+    clean = found.select("_document", personal_data.redact(F.col("text"), F.col("spans")).alias("_clean"))
+    changed = {"text": F.col("_clean"), "n_chars": F.length("_clean").cast("long")}
+    return clean.select(*[changed.get(c, F.col("_document")[c]).alias(c) for c in docs.columns])
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
