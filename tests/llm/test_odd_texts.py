@@ -82,3 +82,14 @@ def test_pairs_grow_with_the_number_of_similar_texts(spark, monkeypatch):
             F.max("component_id").alias("last"), F.count(F.lit(1)).alias("n")).first()
         assert (rows.last, rows.n) == (0, n)
         assert sum(checked) < 3 * near_dedup.HUBS * n
+
+
+def test_no_table_of_near_copies_is_gathered_for_a_broadcast(spark, monkeypatch):
+    """Every text has many table keys, so their tables outgrow the driver long before the planner expects it."""
+    plans, write = {}, near_dedup.written
+    monkeypatch.setattr(near_dedup, "written", lambda df, purpose: (
+        plans.setdefault(purpose, []).append(df._jdf.queryExecution().executedPlan().toString()), write(df, purpose))[1])
+    texts = [(i, " ".join(f"w{j if j != i else -i}" for j in range(120))) for i in range(40)]
+    assert near_dedup.link_documents(spark.createDataFrame(texts, "doc_id long, text string")).count() == 40
+    assert {"buckets", "links", "pairs", "hub-pairs", "open-buckets"} <= set(plans)
+    assert not [purpose for purpose, found in plans.items() if any("BroadcastExchange" in plan for plan in found) and purpose not in ("sets", "crowded-texts")]
