@@ -50,6 +50,18 @@ def test_tuned_model_round_trip(spark, data, tmp_path):
     assert [(r[S.PREDICTED], r["probability"]) for r in a] == [(r[S.PREDICTED], r["probability"]) for r in b]
 
 
+def test_deep_grid_forests_keep_the_place_of_rows(spark):
+    """It saves time alone: the trees are those of a fit that walks every row down from the root."""
+    rows = [(float(i % 3), Vectors.dense(i % 3 + (i * 7 % 11) / 5, (i * 5 % 13) / 4)) for i in range(300)]
+    df = spark.createDataFrame(rows, [S.LABEL, S.FEATURES]).coalesce(1).cache()
+    clf = T.make_classifier(T.RANDOM_FOREST, 2, 3)
+    grid = dict(T.param_grid(T.RANDOM_FOREST, clf, 2, 3))
+    assert [label for label, point in grid.items() if point[clf.cacheNodeIds]] == [f"depth=8,trees={n}" for n in (10, 50, 100)]
+    point = grid["depth=8,trees=10"]
+    kept, walked = (clf.fit(df, point | {clf.cacheNodeIds: on}).toDebugString.split("\n", 1)[1] for on in (True, False))
+    assert kept == walked
+
+
 def test_softmax_grid_shares_converged_fits(spark):
     rows = [(float(i % 3), Vectors.dense(i % 3 + (i * 7 % 11) / 5, (i * 5 % 13) / 4)) for i in range(90)]
     df = spark.createDataFrame(rows, [S.LABEL, S.FEATURES]).coalesce(1).cache()
