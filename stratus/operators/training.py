@@ -20,18 +20,22 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from threading import Lock
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel,
-                                       MultilayerPerceptronClassifier, RandomForestClassifier)
+                                       MultilayerPerceptronClassifier, RandomForestClassificationModel,
+                                       RandomForestClassifier)
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus import schema as S
 from stratus.operators.features import class_labels, label_decoder
 from stratus.operators.sampling import assign_folds
+from stratus.session import new_work_dir
 
 RANDOM_FOREST = "random-forest"
 SOFTMAX = "softmax-classification"
@@ -83,6 +87,90 @@ class _SharedFits:
         return index, model
 
 
+class ForestSearch(RandomForestClassifier):
+    """Random forest whose grid points share a fit if they differ in depth alone.
+
+    Trees grow level by level with the same draws whatever their final depth, so the
+    shallower forests are the upper levels of the deepest one, node for node.
+    """
+
+    def fitMultiple(self, dataset: DataFrame, paramMaps: list[dict]) -> Iterator[tuple[int, RandomForestClassificationModel]]:
+        return _SharedForests(self, dataset, paramMaps)
+
+
+class _SharedForests:
+    """(index, model) of every grid point, the deepest first; several threads may take from it."""
+
+    def __init__(self, estimator: RandomForestClassifier, dataset: DataFrame, points: list[dict]):
+        self.estimator, self.dataset, self.points = estimator, dataset, points
+        self.depths = [point.get(estimator.maxDepth, estimator.getMaxDepth()) for point in points]
+        # Keeping each row's place in the trees changes how long a fit takes, not what it grows.
+        self.groups = [tuple(sorted((p.name, str(v)) for p, v in point.items() if p.name not in ("maxDepth", "cacheNodeIds")))
+                       for point in points]
+        trees = [point.get(estimator.numTrees, estimator.getNumTrees()) for point in points]
+        self.waiting = iter(sorted(range(len(points)), key=lambda i: (-self.depths[i], -trees[i])))
+        self.taking, self.fitting = Lock(), defaultdict(Lock)
+        self.grown: dict[tuple, tuple[int, RandomForestClassificationModel, str]] = {}
+
+    def __iter__(self) -> _SharedForests:
+        return self
+
+    def __next__(self) -> tuple[int, RandomForestClassificationModel]:
+        with self.taking:
+            index = next(self.waiting)
+            group, depth = self.groups[index], self.depths[index]
+            one_at_a_time = self.fitting[group]
+        with one_at_a_time:
+            if group not in self.grown:
+                model = self.estimator.fit(self.dataset, self.points[index])
+                path = new_work_dir(self.dataset.sparkSession, "forests")
+                if any(g == group and d < depth for g, d in zip(self.groups, self.depths)):
+                    model.save(path)
+                self.grown[group] = depth, model, path
+        deepest, model, path = self.grown[group]
+        if depth < deepest:
+            model = upper_levels(self.dataset.sparkSession, path, depth)
+            for param, value in self.points[index].items():
+                model.set(model.getParam(param.name), value)
+        return index, model
+
+
+def upper_levels(spark: SparkSession, path: str, depth: int) -> RandomForestClassificationModel:
+    """The forest saved at ``path`` as it was when its trees had ``depth`` levels below the root."""
+    saved = spark.read.parquet(f"{path}/data").orderBy("treeID", "nodeData.id").toArrow().combine_chunks()
+    tree, node = saved["treeID"].to_numpy(), saved["nodeData"].combine_chunks()
+    own, prediction, left, right = (node.field(c).to_numpy() for c in ("id", "prediction", "leftChild", "rightChild"))
+    start = np.arange(len(tree)) - own  # where the node's tree begins
+    leaf = left < 0
+    levels = [np.flatnonzero(own == 0)]
+    while len(levels[-1]) and len(levels) <= depth:
+        inner = levels[-1][~leaf[levels[-1]]]
+        levels.append(np.concatenate([start[inner] + left[inner], start[inner] + right[inner]]))
+    if len(levels) > depth:
+        leaf[levels[depth]] = True
+    # Like every fitted tree, these do not tell two leaves apart that predict the same.
+    for level in reversed(levels[:depth]):
+        inner = level[~leaf[level]]
+        a, b = start[inner] + left[inner], start[inner] + right[inner]
+        leaf[inner[leaf[a] & leaf[b] & (prediction[a] == prediction[b])]] = True
+    kept = np.zeros(len(tree), bool)
+    kept[levels[0]] = True
+    for level in levels[:depth]:
+        inner = level[kept[level] & ~leaf[level]]
+        kept[start[inner] + left[inner]] = kept[start[inner] + right[inner]] = True
+    place = np.cumsum(kept) - 1
+    number = (place - place[start]).astype(np.int32)
+    changed = {"id": number, "leftChild": np.where(leaf, -1, number[np.where(leaf, 0, start + left)]).astype(np.int32),
+               "rightChild": np.where(leaf, -1, number[np.where(leaf, 0, start + right)]).astype(np.int32)}
+    fields = [pa.array(changed[f.name]) if f.name in changed else node.field(f.name) for f in node.type]
+    nodes = pa.table({"treeID": saved["treeID"], "nodeData": pa.StructArray.from_arrays(fields, [f.name for f in node.type])})
+    cut = new_work_dir(spark, "forests")
+    spark.createDataFrame(nodes.filter(pa.array(kept))).coalesce(1).write.parquet(f"{cut}/data")
+    spark.read.parquet(f"{path}/treesMetadata").coalesce(1).write.parquet(f"{cut}/treesMetadata")
+    spark.read.text(f"{path}/metadata").coalesce(1).write.text(f"{cut}/metadata")
+    return RandomForestClassificationModel.load(cut)
+
+
 def in_fixed_order(rows: DataFrame) -> DataFrame:
     """``rows`` dealt out and sorted by their content, so that equal rows always train the same forest.
 
@@ -115,8 +203,8 @@ def make_classifier(method: str, num_features: int, num_classes: int,
     check_method(method)
     features_col = features_col or default_features_col(method)
     if method == RANDOM_FOREST:
-        return RandomForestClassifier(featuresCol=features_col, labelCol=S.LABEL, numTrees=20, maxDepth=5,
-                                      impurity="gini", maxBins=32, bootstrap=True, seed=seed)
+        return ForestSearch(featuresCol=features_col, labelCol=S.LABEL, numTrees=20, maxDepth=5,
+                            impurity="gini", maxBins=32, bootstrap=True, seed=seed)
     if method == SOFTMAX:
         return SoftmaxSearch(featuresCol=features_col, labelCol=S.LABEL, family="multinomial",
                              regParam=0.0, elasticNetParam=0.0, maxIter=1000, tol=1e-6,

@@ -73,3 +73,20 @@ def test_softmax_grid_shares_converged_fits(spark):
     for i, point in enumerate(points):
         alone = clf.fit(df, point)
         assert np.allclose(found[i].coefficientMatrix.toArray(), alone.coefficientMatrix.toArray(), atol=1e-9)
+
+
+def test_forest_grid_takes_shallow_forests_from_the_deepest_fit(spark, monkeypatch):
+    rows = [(float(i % 3), Vectors.dense(i % 3 + (i * 7 % 11) / 5, (i * 5 % 13) / 4)) for i in range(300)]
+    df = spark.createDataFrame(rows, [S.LABEL, S.FEATURES]).coalesce(1).cache()
+    clf = T.make_classifier(T.RANDOM_FOREST, 2, 3)
+    points = [{clf.maxDepth: depth, clf.numTrees: trees} for depth in (1, 3, 8) for trees in (3, 10)]
+    fitted, fit = [], type(clf).fit
+    monkeypatch.setattr(type(clf), "fit", lambda self, data, point=None: fitted.append(point) or fit(self, data, point))
+    found = dict(clf.fitMultiple(df, points))
+    assert sorted(found) == list(range(len(points)))
+    assert sorted((p[clf.maxDepth], p[clf.numTrees]) for p in fitted) == [(8, 3), (8, 10)]
+    for i, point in enumerate(points):
+        alone = fit(clf, df, point)
+        assert found[i].toDebugString.split("\n", 1)[1] == alone.toDebugString.split("\n", 1)[1]
+        assert found[i].getMaxDepth() == point[clf.maxDepth]
+        assert found[i].transform(df).select("probability").collect() == alone.transform(df).select("probability").collect()
