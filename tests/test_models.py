@@ -90,3 +90,8 @@ def test_forest_grid_takes_shallow_forests_from_the_deepest_fit(spark, monkeypat
         assert found[i].toDebugString.split("\n", 1)[1] == alone.toDebugString.split("\n", 1)[1]
         assert found[i].getMaxDepth() == point[clf.maxDepth]
         assert found[i].transform(df).select("probability").collect() == alone.transform(df).select("probability").collect()
+
+
+def test_tasks_of_a_fit_grow_slower_than_its_rows():
+    assert [T.fit_tasks(n) for n in (0, 20_000, 20_001, 180_000)] == [1, 1, 2, 9]
+    assert T.fit_tasks(18_000_000) == 90
