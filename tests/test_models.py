@@ -81,6 +81,7 @@ def test_forest_grid_takes_shallow_forests_from_the_deepest_fit(spark, monkeypat
     clf = T.make_classifier(T.RANDOM_FOREST, 2, 3)
     points = [{clf.maxDepth: depth, clf.numTrees: trees} for depth in (1, 3, 8) for trees in (3, 10)]
     fitted, fit = [], type(clf).fit
+    monkeypatch.setattr(T, "ROWS_TO_SHARE", len(rows))
     monkeypatch.setattr(type(clf), "fit", lambda self, data, point=None: fitted.append(point) or fit(self, data, point))
     found = dict(clf.fitMultiple(df, points))
     assert sorted(found) == list(range(len(points)))
