@@ -84,6 +84,20 @@ def test_pairs_grow_with_the_number_of_similar_texts(spark, monkeypatch):
         assert sum(checked) < 3 * near_dedup.HUBS * n
 
 
+def test_a_text_meets_one_hub_at_a_time(spark, monkeypatch):
+    """However many buckets similar texts share, each is compared with one hub of them in a pass."""
+    passes = []
+    links = near_dedup._links
+    monkeypatch.setattr(near_dedup, "_links", lambda pairs, *rest: (passes.append(pairs.distinct().count()), links(pairs, *rest))[1])
+    rng, n = random.Random(3), 300
+    base = [f"w{i}" for i in range(300)]
+    changed = [set(rng.sample(range(300), rng.randint(1, 8))) for _ in range(n)]
+    texts = [(i, " ".join(f"x{i}" if j in places else w for j, w in enumerate(base))) for i, places in enumerate(changed)]
+    assert near_dedup.link_documents(spark.createDataFrame(texts, "doc_id long, text string"), percent=80).count() == n
+    *hubs, _ = passes
+    assert hubs and max(hubs) <= n
+
+
 def test_no_table_of_near_copies_is_gathered_for_a_broadcast(spark, monkeypatch):
     """Every text has many table keys, so their tables outgrow the driver long before the planner expects it."""
     plans, write = {}, near_dedup.written
