@@ -84,18 +84,17 @@ def test_pairs_grow_with_the_number_of_similar_texts(spark, monkeypatch):
         assert sum(checked) < 3 * near_dedup.HUBS * n
 
 
-def test_a_text_meets_one_hub_at_a_time(spark, monkeypatch):
-    """However many buckets similar texts share, each is compared with one hub of them in a pass."""
-    passes = []
-    links = near_dedup._links
-    monkeypatch.setattr(near_dedup, "_links", lambda pairs, *rest: (passes.append(pairs.distinct().count()), links(pairs, *rest))[1])
-    rng, n = random.Random(3), 300
-    base = [f"w{i}" for i in range(300)]
-    changed = [set(rng.sample(range(300), rng.randint(1, 8))) for _ in range(n)]
-    texts = [(i, " ".join(f"x{i}" if j in places else w for j, w in enumerate(base))) for i, places in enumerate(changed)]
-    assert near_dedup.link_documents(spark.createDataFrame(texts, "doc_id long, text string"), percent=80).count() == n
-    *hubs, _ = passes
-    assert hubs and max(hubs) <= n
+def test_hubs_out_of_reach_are_not_compared(spark):
+    """Two groups of near copies with half of their text in common share a bucket: only the hub's own group is compared with it."""
+    def text(i: int) -> str:
+        return " ".join([f"w{j}" for j in range(150)] + [f"{'ab'[i % 2]}{j}" for j in range(150)] + [f"x{i}"])
+
+    sets = [near_dedup.shingles(text(i)) for i in range(20)]
+    members = spark.createDataFrame([(1, i, len(s), near_dedup.parity(s).tolist()) for i, s in enumerate(sets)],
+                                    "key long, node long, n long, parity array<long>")
+    pairs = near_dedup._hub_pairs(members, 80).collect()
+    hub = pairs[0].other
+    assert {(r.node, r.other) for r in pairs} == {(i, hub) for i in range(20) if i % 2 == hub % 2 and i != hub}
 
 
 def test_no_table_of_near_copies_is_gathered_for_a_broadcast(spark, monkeypatch):
