@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratus import schema as S
+from stratus.functions.random import with_row_identity
 from stratus.operators import metrics as M
+from stratus.operators import sampling
 from stratus.operators import training as T
 from stratus.operators.ranges import numbered
 from stratus.plans import model_reviews, models, preparation, station_models
@@ -93,6 +95,15 @@ def test_backtest_never_looks_ahead(spark):
     assert all(r.accuracy > 0.8 for r in first.values())
 
 
+def test_backtest_identifies_its_rows_once(spark, monkeypatch):
+    """Not once for every year, which shuffles the earlier rows again and again."""
+    rows, identified = made_up_observations(spark), []
+    for module in (model_reviews, sampling):
+        monkeypatch.setattr(module, "with_row_identity", lambda df: identified.append(df) or with_row_identity(df))
+    assert model_reviews.backtest(rows).count() == 3
+    assert len(identified) == 1
+
+
 def test_station_datasets_from_csv(spark, small_dir, tmp_path):
     for name in (*S.WIDE_TABLES, S.STATION_TABLE):
         csv_io.write_csv(read_table(spark, small_dir, name), csv_table_path(str(tmp_path / "csv"), name), options=csv_io.CSV_OPTIONS)
