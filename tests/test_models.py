@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.tuning import CrossValidatorModel
+from pyspark.sql import functions as F
 
 from stratus import schema as S
 from stratus.operators import features as E
@@ -62,6 +63,22 @@ def test_deep_grid_forests_keep_the_place_of_rows(spark):
     assert kept == walked
 
 
+def test_search_deals_its_rows_evenly(data, monkeypatch):
+    """All tasks of a fit have work, not only the one or two with the rows that are no copies."""
+    class Searched(Exception):
+        pass
+
+    def search(self, encoded):
+        raise Searched([r["count"] for r in encoded.groupBy(F.spark_partition_id()).count().collect()])
+
+    monkeypatch.setattr(T, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(T.CrossValidator, "fit", search)
+    with pytest.raises(Searched) as found:
+        T.tune(E.fit_encoder(data.training), data.training, T.RANDOM_FOREST)
+    sizes, rows = found.value.args[0], data.training.count()
+    assert sum(sizes) == rows and len(sizes) == T.fit_tasks(rows) and max(sizes) < 1.2 * rows / len(sizes)
+
+
 def test_softmax_grid_shares_converged_fits(spark):
     rows = [(float(i % 3), Vectors.dense(i % 3 + (i * 7 % 11) / 5, (i * 5 % 13) / 4)) for i in range(90)]
     df = spark.createDataFrame(rows, [S.LABEL, S.FEATURES]).coalesce(1).cache()
